@@ -312,3 +312,212 @@ def _vs_baseline(fixed: bool) -> str:
 
 STATION_VS_BASELINE_SQL = _vs_baseline(False)
 STATION_VS_FIXED_BASELINE_SQL = _vs_baseline(True)
+
+
+# ---- load monitoring -------------------------------------------------------
+
+_KEYED = f"(SELECT * REPLACE (trim(direction) AS direction), {_ALL_HOURS} AS s FROM ridership_hourly)"
+
+RIDERSHIP_CORRECTION_LOG_SQL = f"""
+WITH k AS {_KEYED},
+v AS (SELECT service_date, station_id, direction, count(DISTINCT ({_HOURS})) AS versions
+      FROM (SELECT service_date, station_id, direction, {_HOURS} FROM k GROUP BY ALL) g
+      GROUP BY service_date, station_id, direction),
+f AS (SELECT service_date, station_id, direction,
+             min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+             arg_min(s, (loaded_at, source_file, s)) AS first_total,
+             arg_max(s, (loaded_at, source_file, s)) AS current_total
+      FROM k GROUP BY service_date, station_id, direction)
+SELECT service_date, station_id, direction, CAST(versions AS BIGINT) AS versions, first_loaded_at, last_loaded_at,
+       CAST(first_total AS BIGINT) AS first_total, CAST(current_total AS BIGINT) AS current_total
+FROM v JOIN f USING (service_date, station_id, direction)
+WHERE versions >= 2"""
+
+_NULL_CELLS = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in HOUR_COLUMNS)
+
+RIDERSHIP_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT *, count(*) AS mult FROM ridership_hourly GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY service_date, station_id, trim(direction)
+                                   ORDER BY loaded_at DESC, source_file DESC, {_ALL_HOURS} DESC,
+                                            {_REPORTED} DESC, {_HOUR_KEYS},
+                                            station_name ASC, line ASC, year ASC NULLS LAST) = 1 AS winner
+      FROM d)
+SELECT source_file, CAST(sum(mult) AS BIGINT) AS row_count, CAST(sum(mult) - count(*) AS BIGINT) AS repeated_rows,
+       CAST(sum(CASE WHEN winner THEN 0 ELSE mult END) AS BIGINT) AS superseded_rows,
+       CAST(sum(({_NULL_CELLS}) * mult) AS BIGINT) AS null_hour_cells,
+       CAST(sum(CASE WHEN year IS NULL THEN mult ELSE 0 END) AS BIGINT) AS null_years,
+       min(service_date) AS first_service_date, max(service_date) AS last_service_date,
+       min(loaded_at) AS min_loaded_at
+FROM r GROUP BY source_file"""
+
+LATE_ARRIVALS_SQL = """
+SELECT service_date, station_id, direction, source_file, loaded_at,
+       CAST(CAST(loaded_at AS DATE) - service_date AS INTEGER) AS lag_days
+FROM ridership_hourly
+WHERE CAST(loaded_at AS DATE) - service_date > 45"""
+
+CALENDAR_DISAGREEMENTS_SQL = _with(CALENDAR_CTE) + """
+, der AS (""" + BUILD_DAY_CALENDAR_SQL + """),
+n AS (SELECT service_date, count(*) AS c FROM ridership_hourly GROUP BY service_date)
+SELECT coalesce(cal.service_date, der.service_date) AS service_date, cal.day_type AS supplied_type,
+       der.day_type AS derived_type, CAST(coalesce(n.c, 0) AS BIGINT) AS ridership_rows
+FROM cal FULL OUTER JOIN der ON cal.service_date = der.service_date
+LEFT JOIN n ON n.service_date = coalesce(cal.service_date, der.service_date)
+WHERE cal.day_type IS DISTINCT FROM der.day_type"""
+
+STATIONS_WITHOUT_COORDINATES_SQL = _with(CLEAN_CTE) + f"""
+, usable AS ({CLEAN_STATION_COORDS_SQL}),
+names AS (SELECT station_id, min(station_name) AS station_name, min(line) AS line FROM clean GROUP BY station_id),
+cnt AS (SELECT station_id, count(*) AS row_count FROM ridership_hourly GROUP BY station_id)
+SELECT cnt.station_id, names.station_name, names.line, CAST(row_count AS BIGINT) AS row_count,
+       CASE WHEN cnt.station_id IN (SELECT station_id FROM station_coords) THEN 'bad_coordinates' ELSE 'no_row' END AS reason
+FROM cnt LEFT JOIN names USING (station_id)
+WHERE cnt.station_id NOT IN (SELECT station_id FROM usable)"""
+
+STATION_NAME_VARIANTS_SQL = """
+SELECT station_id, CAST(count(DISTINCT station_name) AS BIGINT) AS raw_variants,
+       CAST(count(DISTINCT trim(station_name)) AS BIGINT) AS trimmed_variants,
+       list_sort(list(DISTINCT trim(station_name))) AS names
+FROM ridership_hourly GROUP BY station_id HAVING count(DISTINCT station_name) >= 2"""
+
+STATED_YEAR_CHECK_SQL = """
+SELECT source_file, CAST(sum(CAST(year IS NULL AS INTEGER)) AS BIGINT) AS null_year,
+       CAST(sum(CAST(year IS NOT NULL AND year <> year(service_date) AS INTEGER)) AS BIGINT) AS wrong_year
+FROM ridership_hourly GROUP BY source_file
+HAVING sum(CAST(year IS NULL AS INTEGER)) > 0 OR sum(CAST(year IS NOT NULL AND year <> year(service_date) AS INTEGER)) > 0"""
+
+NULL_HOUR_RATES_SQL = _with(CLEAN_CTE) + " UNION ALL ".join(
+    f"SELECT year, line, {h} AS hour, CAST(count(*) AS BIGINT) AS cells, "
+    f"CAST(sum(CAST(h{h:02d} IS NULL AS INTEGER)) AS BIGINT) AS null_cells, "
+    f"sum(CAST(h{h:02d} IS NULL AS INTEGER)) / count(*) AS null_rate FROM clean GROUP BY year, line"
+    for h in HOURS
+)
+
+# ---- network analysis -------------------------------------------------------
+
+STATION_ACTIVITY_SPAN_SQL = _with(CLEAN_CTE) + """
+SELECT station_id, min(line) AS line, min(station_name) AS station_name, min(service_date) AS first_date,
+       max(service_date) AS last_date, CAST(count(DISTINCT service_date) AS BIGINT) AS active_days
+FROM clean GROUP BY station_id"""
+
+DAY_TYPE_COUNTS_SQL = _with(CALENDAR_CTE) + """
+SELECT year, day_type, CAST(count(*) AS BIGINT) AS days FROM cal GROUP BY year, day_type"""
+
+LINE_CATEGORY_MIX_SQL = _with(*_CLASSIFIED) + """
+, lines AS (SELECT station_id, min(line) AS line FROM clean GROUP BY station_id),
+st AS (SELECT DISTINCT year, station_id, station_name FROM sbs)
+SELECT st.year, lines.line, cls.category, CAST(count(DISTINCT st.station_id) AS BIGINT) AS stations
+FROM st JOIN lines USING (station_id) LEFT JOIN cls USING (year, station_name)
+GROUP BY st.year, lines.line, cls.category"""
+
+INTERCHANGE_STATIONS_SQL = _with(CLEAN_CTE) + f"""
+SELECT year, station_name, CAST(count(DISTINCT station_id) AS BIGINT) AS station_count,
+       CAST(count(DISTINCT line) AS BIGINT) AS line_count, list_sort(list(DISTINCT line)) AS lines,
+       CAST(sum({_ALL_HOURS}) AS BIGINT) AS total_riders
+FROM clean GROUP BY year, station_name HAVING count(DISTINCT station_id) >= 2"""
+
+CATEGORY_TIER_COUNTS_SQL = _with(*_CLASSIFIED) + """
+SELECT year, category, tier, CAST(count(*) AS BIGINT) AS stations FROM cls GROUP BY year, category, tier"""
+
+CATEGORY_CHANGES_SQL = _with(*_CLASSIFIED) + """
+SELECT c.station_name, c.year, p.category AS previous_category, c.category
+FROM cls c JOIN cls p ON p.station_name = c.station_name AND p.year = c.year - 1
+WHERE c.category IS DISTINCT FROM p.category"""
+
+_TOTALS = f"""
+, tot AS (SELECT year, station_name,
+                 CAST(sum(CASE WHEN direction = 'board' THEN {_ALL_HOURS} ELSE 0 END) AS BIGINT) AS boardings,
+                 CAST(sum(CASE WHEN direction = 'alight' THEN {_ALL_HOURS} ELSE 0 END) AS BIGINT) AS alightings,
+                 CAST(sum({_ALL_HOURS}) AS BIGINT) AS total_riders
+          FROM clean GROUP BY year, station_name)"""
+
+STATION_YEAR_TOTALS_SQL = _with(CLEAN_CTE) + _TOTALS + """
+SELECT *, CAST(rank() OVER (PARTITION BY year ORDER BY total_riders DESC) AS INTEGER) AS rank FROM tot"""
+
+STATION_YOY_GROWTH_SQL = _with(CLEAN_CTE) + _TOTALS + """
+SELECT c.station_name, c.year, c.total_riders, p.total_riders AS previous_total,
+       CASE WHEN p.total_riders = 0 THEN NULL
+            ELSE (c.total_riders - p.total_riders)::DOUBLE / p.total_riders END AS growth
+FROM tot c JOIN tot p ON p.station_name = c.station_name AND p.year = c.year - 1"""
+
+LINE_DAILY_TOTALS_SQL = _with(CLEAN_CTE) + f"""
+SELECT line, service_date,
+       CAST(sum(CASE WHEN direction = 'board' THEN {_ALL_HOURS} ELSE 0 END) AS BIGINT) AS boardings,
+       CAST(sum(CASE WHEN direction = 'alight' THEN {_ALL_HOURS} ELSE 0 END) AS BIGINT) AS alightings,
+       CAST(count(DISTINCT station_id) AS BIGINT) AS stations
+FROM clean GROUP BY line, service_date"""
+
+LINE_MONTHLY_TOTALS_SQL = _with(CLEAN_CTE) + f"""
+SELECT line, year, CAST(month(service_date) AS INTEGER) AS month, CAST(sum({_ALL_HOURS}) AS BIGINT) AS riders,
+       CAST(count(DISTINCT station_id) AS BIGINT) AS stations,
+       CAST(count(DISTINCT service_date) AS BIGINT) AS service_days
+FROM clean GROUP BY line, year, month(service_date)"""
+
+HOURLY_PROFILE_BY_LINE_SQL = _with(*_BASE) + " UNION ALL ".join(
+    f"SELECT year, line, day_type, direction, {h} AS hour, CAST(sum(coalesce(h{h:02d}, 0)) AS BIGINT) AS riders, "
+    f"CAST(count(h{h:02d}) AS BIGINT) AS reported_cells FROM tagged GROUP BY year, line, day_type, direction"
+    for h in HOURS
+)
+
+_PEAK_SUMS = ", ".join(f"sum(coalesce(h{h:02d}, 0)) AS s{h:02d}" for h in HOURS)
+_PEAK_MAX = "greatest(" + ", ".join(f"s{h:02d}" for h in HOURS) + ")"
+_PEAK_HOUR = "CASE " + " ".join(f"WHEN s{h:02d} = {_PEAK_MAX} THEN {h}" for h in HOURS) + " END"
+
+PEAK_HOUR_BY_STATION_SQL = _with(*_BASE) + f"""
+, g AS (SELECT year, station_id, min(station_name) AS station_name, day_type, direction, {_PEAK_SUMS}
+        FROM tagged GROUP BY year, station_id, day_type, direction)
+SELECT year, station_id, station_name, day_type, direction,
+       CAST(CASE WHEN {_PEAK_MAX} > 0 THEN {_PEAK_HOUR} END AS INTEGER) AS peak_hour,
+       CAST({_PEAK_MAX} AS BIGINT) AS peak_riders
+FROM g"""
+
+RUSH_HOUR_SHARE_SQL = _with(*_SUMMARY) + """
+SELECT year, station_name,
+       CAST(rush_am_board + rush_am_alight + rush_pm_board + rush_pm_alight AS BIGINT) AS rush_riders,
+       CAST(total_board + total_alight AS BIGINT) AS weekday_riders,
+       CASE WHEN total_board + total_alight = 0 THEN NULL
+            ELSE (rush_am_board + rush_am_alight + rush_pm_board + rush_pm_alight)::DOUBLE
+                 / (total_board + total_alight) END AS rush_share
+FROM nbs WHERE day_type = 'weekday'"""
+
+NET_FLOW_BY_STATION_SQL = _with(*_BASE, STATION_BANDS_CTE) + """
+SELECT year, station_id, station_name, day_type, CAST(total_alight - total_board AS BIGINT) AS net_total,
+       CAST(rush_am_alight - rush_am_board AS BIGINT) AS net_rush_am
+FROM sbs"""
+
+HOLIDAY_EFFECT_BY_LINE_SQL = _with(*_BASE) + f"""
+, d AS (SELECT year, line, service_date, day_type, sum({_ALL_HOURS}) AS t
+        FROM tagged GROUP BY year, line, service_date, day_type),
+a AS (SELECT year, line, avg(CASE WHEN day_type = 'weekday' THEN t END) AS weekday_avg,
+             avg(CASE WHEN day_type = 'weekend' THEN t END) AS weekend_avg,
+             avg(CASE WHEN day_type = 'holiday' THEN t END) AS holiday_avg
+      FROM d GROUP BY year, line)
+SELECT *, CASE WHEN weekday_avg = 0 THEN NULL ELSE holiday_avg / weekday_avg END AS holiday_ratio FROM a"""
+
+_STATION_DAYS = f"""
+, sd AS (SELECT station_id, service_date, day_type, min(year) AS year, CAST(sum({_ALL_HOURS}) AS BIGINT) AS total
+         FROM tagged GROUP BY station_id, service_date, day_type)"""
+
+RIDERSHIP_ANOMALIES_SQL = _with(*_BASE) + _STATION_DAYS + """
+, m AS (SELECT station_id, year, day_type, count(*) AS n,
+               quantile_disc(total, 0.5) AS baseline
+        FROM sd GROUP BY station_id, year, day_type)
+SELECT sd.station_id, sd.service_date, sd.day_type, sd.total, CAST(m.baseline AS BIGINT) AS baseline,
+       CASE WHEN m.baseline = 0 THEN NULL ELSE sd.total::DOUBLE / m.baseline END AS ratio
+FROM sd JOIN m USING (station_id, year, day_type)
+WHERE m.n >= 5 AND (sd.total < 0.5 * m.baseline OR sd.total > 2 * m.baseline)"""
+
+COVERAGE_GAPS_SQL = _with(CLEAN_CTE, CALENDAR_CTE) + """
+, f AS (SELECT station_id, min(service_date) AS first FROM clean GROUP BY station_id),
+g AS (SELECT DISTINCT station_id, year FROM clean),
+e AS (SELECT g.station_id, g.year, count(cal.service_date) AS expected_days
+      FROM g JOIN f USING (station_id)
+      LEFT JOIN cal ON year(cal.service_date) = g.year AND cal.service_date >= f.first
+      GROUP BY g.station_id, g.year),
+s AS (SELECT c.station_id, year(c.service_date) AS year, count(*) AS seen
+      FROM (SELECT DISTINCT station_id, service_date FROM clean) c JOIN cal USING (service_date)
+      GROUP BY c.station_id, year(c.service_date))
+SELECT e.station_id, e.year, CAST(expected_days AS BIGINT) AS expected_days,
+       CAST(coalesce(seen, 0) AS BIGINT) AS days_with_rows,
+       CAST(expected_days - coalesce(seen, 0) AS BIGINT) AS missing_days
+FROM e LEFT JOIN s USING (station_id, year)"""

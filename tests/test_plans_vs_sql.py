@@ -6,6 +6,8 @@ import os
 import pytest
 
 from metrolens.plans import dashboard as dash
+from metrolens.plans import monitoring as mon
+from metrolens.plans import network as net
 from metrolens.plans import reference_sql as ref
 from tests.compare import assert_same_rows, duck, rows_of_spark, rows_of_sql
 from tests.conftest import data_root
@@ -41,6 +43,31 @@ CASES = {
     "mean_category_shares": (dash.mean_category_shares, ref.MEAN_CATEGORY_SHARES_SQL),
     "station_vs_baseline": (dash.station_vs_baseline, ref.STATION_VS_BASELINE_SQL),
     "station_vs_fixed_baseline": (dash.station_vs_fixed_baseline, ref.STATION_VS_FIXED_BASELINE_SQL),
+    "ridership_correction_log": (mon.ridership_correction_log, ref.RIDERSHIP_CORRECTION_LOG_SQL),
+    "ridership_quality_report": (mon.ridership_quality_report, ref.RIDERSHIP_QUALITY_REPORT_SQL),
+    "late_arrivals": (mon.late_arrivals, ref.LATE_ARRIVALS_SQL),
+    "calendar_disagreements": (mon.calendar_disagreements, ref.CALENDAR_DISAGREEMENTS_SQL),
+    "stations_without_coordinates": (mon.stations_without_coordinates, ref.STATIONS_WITHOUT_COORDINATES_SQL),
+    "station_name_variants": (mon.station_name_variants, ref.STATION_NAME_VARIANTS_SQL),
+    "stated_year_check": (mon.stated_year_check, ref.STATED_YEAR_CHECK_SQL),
+    "null_hour_rates": (mon.null_hour_rates, ref.NULL_HOUR_RATES_SQL),
+    "station_activity_span": (net.station_activity_span, ref.STATION_ACTIVITY_SPAN_SQL),
+    "day_type_counts": (net.day_type_counts, ref.DAY_TYPE_COUNTS_SQL),
+    "line_category_mix": (net.line_category_mix, ref.LINE_CATEGORY_MIX_SQL),
+    "interchange_stations": (net.interchange_stations, ref.INTERCHANGE_STATIONS_SQL),
+    "category_tier_counts": (net.category_tier_counts, ref.CATEGORY_TIER_COUNTS_SQL),
+    "category_changes": (net.category_changes, ref.CATEGORY_CHANGES_SQL),
+    "station_year_totals": (net.station_year_totals, ref.STATION_YEAR_TOTALS_SQL),
+    "station_yoy_growth": (net.station_yoy_growth, ref.STATION_YOY_GROWTH_SQL),
+    "line_daily_totals": (net.line_daily_totals, ref.LINE_DAILY_TOTALS_SQL),
+    "line_monthly_totals": (net.line_monthly_totals, ref.LINE_MONTHLY_TOTALS_SQL),
+    "hourly_profile_by_line": (net.hourly_profile_by_line, ref.HOURLY_PROFILE_BY_LINE_SQL),
+    "peak_hour_by_station": (net.peak_hour_by_station, ref.PEAK_HOUR_BY_STATION_SQL),
+    "rush_hour_share": (net.rush_hour_share, ref.RUSH_HOUR_SHARE_SQL),
+    "net_flow_by_station": (net.net_flow_by_station, ref.NET_FLOW_BY_STATION_SQL),
+    "holiday_effect_by_line": (net.holiday_effect_by_line, ref.HOLIDAY_EFFECT_BY_LINE_SQL),
+    "ridership_anomalies": (net.ridership_anomalies, ref.RIDERSHIP_ANOMALIES_SQL),
+    "coverage_gaps": (net.coverage_gaps, ref.COVERAGE_GAPS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
