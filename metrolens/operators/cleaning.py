@@ -31,7 +31,8 @@ def version_order() -> list[Column]:
     Latest ``loaded_at`` wins, then the greatest ``source_file``, then the
     largest hour sum (NULL as 0). The remaining keys only make the choice
     deterministic between versions that tie on all three: more reported
-    hours first, then the larger count hour by hour.
+    hours first, then the larger count hour by hour, then the larger name,
+    line and stated year.
     """
     return [
         F.col("loaded_at").desc(),
@@ -39,12 +40,31 @@ def version_order() -> list[Column]:
         hour_sum(HOUR_COLUMNS).desc(),
         reported_hours().desc(),
         *[F.coalesce(F.col(c), F.lit(-1)).desc() for c in HOUR_COLUMNS],
-        F.col("station_name").asc(),
-        F.col("line").asc(),
-        F.col("year").asc_nulls_last(),
+        F.col("station_name").desc(),
+        F.col("line").desc(),
+        F.col("year").desc_nulls_last(),
     ]
 
 
+def version_rank() -> Column:
+    """The ``version_order`` keys as one struct whose maximum is the winner.
+
+    Every key sorts descending and NULL (only ``year`` can be NULL) sorts
+    lowest, so ``max(version_rank())`` picks the same row as the window
+    ordering; streaming and partial aggregations use it directly.
+    """
+    return F.struct(
+        F.col("loaded_at"),
+        F.col("source_file"),
+        hour_sum(HOUR_COLUMNS).alias("_sum"),
+        reported_hours().alias("_reported"),
+        *[F.coalesce(F.col(c), F.lit(-1)).alias(f"_{c}") for c in HOUR_COLUMNS],
+        F.col("station_name"),
+        F.col("line"),
+        F.col("year"),
+    )
+
+
 def keyed_ridership(raw: DataFrame) -> DataFrame:
     """Raw rows with the key's direction trimmed, so spacing never splits a key."""
     return raw.withColumn("direction", F.trim("direction"))

@@ -30,7 +30,7 @@ clean AS (
            row_number() OVER (PARTITION BY service_date, station_id, trim(direction)
                               ORDER BY loaded_at DESC, source_file DESC, {_ALL_HOURS} DESC,
                                        {_REPORTED} DESC, {_HOUR_KEYS},
-                                       station_name ASC, line ASC, year ASC NULLS LAST) AS rn
+                                       station_name DESC, line DESC, year DESC NULLS LAST) AS rn
     FROM ridership_hourly) v
   WHERE rn = 1)"""
 
@@ -340,7 +340,7 @@ WITH d AS (SELECT *, count(*) AS mult FROM ridership_hourly GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY service_date, station_id, trim(direction)
                                    ORDER BY loaded_at DESC, source_file DESC, {_ALL_HOURS} DESC,
                                             {_REPORTED} DESC, {_HOUR_KEYS},
-                                            station_name ASC, line ASC, year ASC NULLS LAST) = 1 AS winner
+                                            station_name DESC, line DESC, year DESC NULLS LAST) = 1 AS winner
       FROM d)
 SELECT source_file, CAST(sum(mult) AS BIGINT) AS row_count, CAST(sum(mult) - count(*) AS BIGINT) AS repeated_rows,
        CAST(sum(CASE WHEN winner THEN 0 ELSE mult END) AS BIGINT) AS superseded_rows,
