@@ -15,6 +15,12 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     The check scans no further than ``max_rows + 1`` rows. Beyond the bound the
     frame is returned unmarked, and Spark plans a shuffle join (adaptive
     execution may still switch to a broadcast once it sees the real size).
+
+    Use it for dimension tables read from storage (calendars, holidays,
+    coordinates, manifests), whose check is a cheap scan. Small tables derived
+    from the fact rows in the same plan are joined plainly instead: counting
+    them would run the plan twice, while adaptive execution measures their
+    real size after the shuffle and broadcasts them then.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

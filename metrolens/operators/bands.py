@@ -54,17 +54,19 @@ def station_band_summary(tagged: DataFrame, bands: dict[str, tuple[int, int]] |
         "direction",
         *[band_sum(*bands[b]).alias(b) for b in SUMMARY_BANDS],
     )
-    aggs = [F.min("station_name").alias("station_name")]
-    for b in SUMMARY_BANDS:
-        for d in DIRECTIONS:
-            aggs.append(
-                F.sum(F.when(F.col("direction") == d, F.col(b)).otherwise(F.lit(0))).cast("bigint").alias(f"{b}_{d}")
-            )
-    return (
-        withbands.groupBy("year", "station_id", "day_type")
-        .agg(*aggs)
-        .select("year", "station_id", "station_name", "day_type", *SUMMARY_COLUMNS)
-    )
+    sums = [
+        F.sum(F.when(F.col("direction") == d, F.col(b)).otherwise(F.lit(0))).cast("bigint").alias(f"{b}_{d}")
+        for b in SUMMARY_BANDS
+        for d in DIRECTIONS
+    ]
+    # The name is a grouping key first, so the bulk aggregation hashes fixed-width
+    # sums (a string minimum would force a sort-based aggregation over every
+    # row); the least name is then taken over the few name variants per group.
+    by_name = withbands.groupBy("year", "station_id", "day_type", "station_name").agg(*sums)
+    return by_name.groupBy("year", "station_id", "day_type").agg(
+        F.min("station_name").alias("station_name"),
+        *[F.sum(c).cast("bigint").alias(c) for c in SUMMARY_COLUMNS],
+    ).select("year", "station_id", "station_name", "day_type", *SUMMARY_COLUMNS)
 
 
 def name_band_summary(station_bands: DataFrame) -> DataFrame:

@@ -31,15 +31,16 @@ def version_order() -> list[Column]:
     Latest ``loaded_at`` wins, then the greatest ``source_file``, then the
     largest hour sum (NULL as 0). The remaining keys only make the choice
     deterministic between versions that tie on all three: more reported
-    hours first, then the larger count hour by hour, then the larger name,
-    line and stated year.
+    hours first, then the larger count hour by hour (NULL lowest), then the
+    larger name, line and stated year. The hour keys are the columns
+    themselves, so the sort adds only two computed keys to the shuffled rows.
     """
     return [
         F.col("loaded_at").desc(),
         F.col("source_file").desc(),
         hour_sum(HOUR_COLUMNS).desc(),
         reported_hours().desc(),
-        *[F.coalesce(F.col(c), F.lit(-1)).desc() for c in HOUR_COLUMNS],
+        *[F.col(c).desc_nulls_last() for c in HOUR_COLUMNS],
         F.col("station_name").desc(),
         F.col("line").desc(),
         F.col("year").desc_nulls_last(),
@@ -49,8 +50,7 @@ def version_order() -> list[Column]:
 def version_rank() -> Column:
     """The ``version_order`` keys as one struct whose maximum is the winner.
 
-    Every key sorts descending and NULL (only ``year`` can be NULL) sorts
-    lowest, so ``max(version_rank())`` picks the same row as the window
+    Every key sorts descending and NULL sorts lowest, so ``max(version_rank())`` picks the same row as the window
     ordering; streaming and partial aggregations use it directly.
     """
     return F.struct(
@@ -58,7 +58,7 @@ def version_rank() -> Column:
         F.col("source_file"),
         hour_sum(HOUR_COLUMNS).alias("_sum"),
         reported_hours().alias("_reported"),
-        *[F.coalesce(F.col(c), F.lit(-1)).alias(f"_{c}") for c in HOUR_COLUMNS],
+        *[F.col(c).alias(f"_{c}") for c in HOUR_COLUMNS],
         F.col("station_name"),
         F.col("line"),
         F.col("year"),

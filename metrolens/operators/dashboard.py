@@ -56,30 +56,44 @@ def kpi_board(name_bands: DataFrame, merge_day_types: bool = False) -> DataFrame
 
     Weekday rows compete for the four rush KPIs and off-day rows for the four
     morning and afternoon KPIs. With ``merge_day_types`` a name's weekend and
-    holiday rows are added first. All KPIs are ranked in one window keyed by
-    (year, kpi) instead of eight separate scans; every year present gets all
-    eight rows, with '-' and 0 where nothing qualifies.
+    holiday rows are added first. One pass over the summary: every row
+    offers its KPI candidates plus a placeholder ('-', 0) for each of the
+    eight KPIs of its year, and one window keyed by (year, kpi) keeps the
+    best, a real row beating the placeholder on equal values. So every year
+    present gets all eight rows without a second scan to list the years.
     """
-    weekday = name_bands.filter(F.col("day_type") == "weekday").select(
-        "year", "station_name", "day_type", *WEEKDAY_KPIS
-    )
-    off = name_bands.filter(F.col("day_type").isin(*OFF_DAY_TYPES))
+    rows = name_bands
     if merge_day_types:
-        off = off.groupBy("year", "station_name").agg(*[F.sum(k).cast("bigint").alias(k) for k in OFFDAY_KPIS])
-        off = off.withColumn("day_type", F.lit("offday"))
-    off = off.select("year", "station_name", "day_type", *OFFDAY_KPIS)
-    candidates = weekday.unpivot(
-        ["year", "station_name", "day_type"], list(WEEKDAY_KPIS), "kpi", "value"
-    ).unionByName(off.unpivot(["year", "station_name", "day_type"], list(OFFDAY_KPIS), "kpi", "value"))
-    winners = _top1(candidates, ["year", "kpi"], "value").select("year", "kpi", "station_name", "value")
-    grid = name_bands.select("year").distinct().select(
-        "year", F.explode(F.array(*[F.lit(k) for k in WEEKDAY_KPIS + OFFDAY_KPIS])).alias("kpi")
+        day_class = F.when(F.col("day_type") == "weekday", F.lit("weekday")).otherwise(F.lit("offday"))
+        rows = rows.groupBy("year", "station_name", day_class.alias("day_type")).agg(
+            *[F.sum(k).cast("bigint").alias(k) for k in WEEKDAY_KPIS + OFFDAY_KPIS]
+        )
+
+    def offer(kpi: str, real: bool):
+        return F.struct(
+            F.lit(kpi).alias("kpi"),
+            (F.col(kpi) if real else F.lit(0)).cast("bigint").alias("value"),
+            F.lit(0 if real else 1).alias("placeholder"),
+            (F.col("station_name") if real else F.lit("-")).alias("station_name"),
+            (F.col("day_type") if real else F.lit("")).alias("day_type"),
+        )
+
+    placeholders = [offer(k, False) for k in WEEKDAY_KPIS + OFFDAY_KPIS]
+    weekday_offers = F.array(*[offer(k, True) for k in WEEKDAY_KPIS], *placeholders)
+    offday_offers = F.array(*[offer(k, True) for k in OFFDAY_KPIS], *placeholders)
+    offers = (
+        F.when(F.col("day_type") == "weekday", weekday_offers)
+        .when(F.col("day_type").isin(*OFF_DAY_TYPES, "offday"), offday_offers)
+        .otherwise(F.array(*placeholders))
     )
-    return grid.join(winners, ["year", "kpi"], "left").select(
-        "year",
-        "kpi",
-        F.coalesce(F.col("station_name"), F.lit("-")).alias("station_name"),
-        F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"),
+    candidates = rows.select("year", F.explode(offers).alias("_o")).select("year", "_o.*")
+    w = Window.partitionBy("year", "kpi").orderBy(
+        F.col("value").desc(), F.col("placeholder").asc(), F.col("station_name").asc(), F.col("day_type").asc()
+    )
+    return (
+        candidates.withColumn("_rn", F.row_number().over(w))
+        .filter(F.col("_rn") == 1)
+        .select("year", "kpi", "station_name", "value")
     )
 
 
@@ -94,7 +108,7 @@ def commuter_quadrant(name_bands: DataFrame) -> DataFrame:
     )
     means = wd.groupBy("year").agg(F.avg("x_value").alias("avg_x"), F.avg("y_value").alias("avg_y"))
     return (
-        wd.join(broadcast_if_bounded(means), "year")
+        wd.join(means, "year")
         .filter((F.col("x_value") > F.col("avg_x")) & (F.col("y_value") > F.col("avg_y")))
         .select(
             "year",
@@ -157,7 +171,7 @@ def line_station_offday_share(tagged: DataFrame) -> DataFrame:
         .agg(F.sum("peak").cast("bigint").alias("peak_volume"))
     )
     per_line = per_station.groupBy("year", "line").agg(F.sum("peak_volume").cast("bigint").alias("line_volume"))
-    return per_station.join(broadcast_if_bounded(per_line), ["year", "line"]).select(
+    return per_station.join(per_line, ["year", "line"]).select(
         "year",
         "line",
         "station_name",

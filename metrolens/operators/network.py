@@ -25,7 +25,10 @@ def _riders(direction: str | None = None):
 
 def station_activity_span(clean: DataFrame) -> DataFrame:
     """First and last service date, active days, line and name per station number."""
-    return clean.groupBy("station_id").agg(
+    # One row per station, date and spelling (a hash aggregation that also
+    # merges the two directions), then the station-level figures over those.
+    days = clean.select("station_id", "service_date", "station_name", "line").distinct()
+    return days.groupBy("station_id").agg(
         F.min("line").alias("line"),
         F.min("station_name").alias("station_name"),
         F.min("service_date").alias("first_date"),
@@ -41,7 +44,7 @@ def day_type_counts(calendar: DataFrame) -> DataFrame:
 
 def line_category_mix(station_bands: DataFrame, clean: DataFrame, categories: DataFrame) -> DataFrame:
     """Stations per (year, line, category); a station's line is its least trimmed line."""
-    lines = clean.groupBy("station_id").agg(F.min("line").alias("line"))
+    lines = clean.select("station_id", "line").distinct().groupBy("station_id").agg(F.min("line").alias("line"))
     stations = station_bands.select("year", "station_id", "station_name").distinct()
     return (
         stations.join(lines, "station_id")
@@ -102,7 +105,7 @@ def rank_desc(df: DataFrame, partition: list[str], value: str, buckets: int = 64
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*partition).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
     cut_value = F.col(value).cast("double")
-    bucketed = df.join(broadcast_if_bounded(cuts), partition, "left").withColumn(
+    bucketed = df.join(cuts, partition, "left").withColumn(
         "_b",
         F.size(F.filter(F.coalesce(F.col("_cuts"), F.array()), lambda c: c.cast("double") < cut_value)),
     )
@@ -121,7 +124,7 @@ def rank_desc(df: DataFrame, partition: list[str], value: str, buckets: int = 64
     within = Window.partitionBy(*partition, "_b").orderBy(F.col(value).desc())
     return (
         bucketed.withColumn("_r", F.rank().over(within))
-        .join(broadcast_if_bounded(above), [*partition, "_b"])
+        .join(above, [*partition, "_b"])
         .withColumn("rank", (F.col("_r") + F.col("_above")).cast("int"))
         .drop("_cuts", "_b", "_r", "_above")
     )
@@ -194,9 +197,14 @@ def hourly_profile_by_line(tagged: DataFrame) -> DataFrame:
 
 def peak_hour_by_station(tagged: DataFrame) -> DataFrame:
     """Busiest hour per (year, station, day type, direction); earliest hour wins ties."""
-    agg = tagged.groupBy("year", "station_id", "day_type", "direction").agg(
-        F.min("station_name").alias("station_name"),
-        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in HOUR_COLUMNS],
+    keys = ["year", "station_id", "day_type", "direction"]
+    by_name = tagged.groupBy(*keys, "station_name").agg(
+        *[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in HOUR_COLUMNS]
+    )
+    # Hash-aggregate the hours with the name as a key, then take the least name
+    # over the few variants per group.
+    agg = by_name.groupBy(*keys).agg(
+        F.min("station_name").alias("station_name"), *[F.sum(c).alias(c) for c in HOUR_COLUMNS]
     )
     sums = F.array(*[F.col(c) for c in HOUR_COLUMNS])
     peak = F.array_max(sums)
@@ -298,7 +306,7 @@ def coverage_gaps(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     groups = clean.select("station_id", "year").distinct().join(first, "station_id")
     expected = (
         groups.join(broadcast_if_bounded(per_year), F.col("year") == F.col("_cy"), "left")
-        .join(broadcast_if_bounded(from_first), "_first", "left")
+        .join(from_first, "_first", "left")
         .select(
             "station_id",
             "year",

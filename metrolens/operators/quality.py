@@ -103,7 +103,13 @@ def stations_without_coordinates(raw: DataFrame, clean: DataFrame, coords: DataF
     counts = raw.groupBy("station_id").agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
     usable = clean_station_coords(coords).select("station_id")
     listed = coords.select("station_id").distinct().withColumn("_listed", F.lit(True))
-    names = clean.groupBy("station_id").agg(F.min("station_name").alias("station_name"), F.min("line").alias("line"))
+    # Distinct spellings first (a hash aggregation), then the least of the few per station.
+    names = (
+        clean.select("station_id", "station_name", "line")
+        .distinct()
+        .groupBy("station_id")
+        .agg(F.min("station_name").alias("station_name"), F.min("line").alias("line"))
+    )
     missing = counts.join(broadcast_if_bounded(usable), "station_id", "left_anti")
     return (
         missing.join(broadcast_if_bounded(listed), "station_id", "left")

@@ -3,12 +3,11 @@ from labels, share shortlists, mean shares and baseline comparisons."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from metrolens.config import CATEGORIES, FIXED_BASELINE
 from metrolens.functions.expressions import is_finite
-from metrolens.functions.joins import broadcast_if_bounded
 
 SHARES = {"residential": "residential_share", "business": "business_share", "leisure": "leisure_share"}
 
@@ -20,9 +19,7 @@ def valid_map_points(profiles: DataFrame) -> DataFrame:
     category is kept as it is.
     """
     zero = F.lit(0.0)
-    return profiles.filter(
-        (F.trim(F.col("station_name")) != F.lit("")) & is_finite(F.col("lat")) & is_finite(F.col("lon"))
-    ).select(
+    return profiles.filter(_valid_row()).select(
         "year",
         "station_name",
         "lat",
@@ -33,6 +30,21 @@ def valid_map_points(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _valid_row() -> Column:
+    return (F.trim(F.col("station_name")) != F.lit("")) & is_finite(F.col("lat")) & is_finite(F.col("lon"))
+
+
+def _flag_points(profiles: DataFrame) -> DataFrame:
+    """Profiles with a valid-point flag and display shares (NULL or NaN as 0)."""
+    zero = F.lit(0.0)
+    return profiles.select(
+        "year",
+        "category",
+        F.coalesce(_valid_row(), F.lit(False)).alias("_point"),
+        *[F.coalesce(F.nanvl(F.col(c), zero), zero).alias(c) for c in SHARES.values()],
+    )
+
+
 def tier_from_label(points: DataFrame, focus_word: str = "focus", dominant_word: str = "dominant") -> DataFrame:
     """Recover the tier from the strategy text (case-sensitive substring test)."""
     s = F.col("strategy")
@@ -62,30 +74,31 @@ def share_shortlist(points: DataFrame, share: str, k: int = 5) -> DataFrame:
     )
 
 
-def mean_category_shares(points: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Plain mean of business and leisure shares per year and category.
+def mean_category_shares(profiles: DataFrame) -> DataFrame:
+    """Plain mean of business and leisure shares of the valid map points per
+    year and category.
 
     Every year present in the profiles gets all three categories; a group
-    without rows gets 0 stations and 0 means.
+    without points gets 0 stations and 0 means. One pass over the profiles:
+    each row offers itself to the three categories of its year, counting
+    only where it is a valid map point of that category, so the list of
+    years needs no second scan.
     """
-    means = (
-        points.filter(F.col("category").isin(*CATEGORIES))
-        .groupBy("year", "category")
-        .agg(
-            F.count(F.lit(1)).alias("stations"),
-            F.avg("business_share").alias("mean_business_share"),
-            F.avg("leisure_share").alias("mean_leisure_share"),
-        )
-    )
-    grid = profiles.select("year").distinct().select(
-        "year", F.explode(F.array(*[F.lit(c) for c in CATEGORIES])).alias("category")
-    )
-    return grid.join(means, ["year", "category"], "left").select(
+    flagged = _flag_points(profiles)
+    cats = F.array(*[F.lit(c) for c in CATEGORIES])
+    per_row = flagged.select(
         "year",
-        "category",
-        F.coalesce(F.col("stations"), F.lit(0)).cast("bigint").alias("stations"),
-        F.coalesce(F.col("mean_business_share"), F.lit(0.0)).alias("mean_business_share"),
-        F.coalesce(F.col("mean_leisure_share"), F.lit(0.0)).alias("mean_leisure_share"),
+        F.explode(cats).alias("category"),
+        F.col("category").alias("_own"),
+        "_point",
+        "business_share",
+        "leisure_share",
+    )
+    hit = F.col("_point") & (F.col("_own") == F.col("category"))
+    return per_row.groupBy("year", "category").agg(
+        F.sum(hit.cast("int")).cast("bigint").alias("stations"),
+        F.coalesce(F.avg(F.when(hit, F.col("business_share"))), F.lit(0.0)).alias("mean_business_share"),
+        F.coalesce(F.avg(F.when(hit, F.col("leisure_share"))), F.lit(0.0)).alias("mean_leisure_share"),
     )
 
 
@@ -103,7 +116,7 @@ def station_vs_baseline(points: DataFrame, baseline: dict[str, float] | None = N
     """
     if baseline is None:
         means = points.groupBy("year").agg(*[F.avg(c).alias(f"_base_{k}") for k, c in SHARES.items()])
-        joined = points.join(broadcast_if_bounded(means), "year")
+        joined = points.join(means, "year")
     else:
         joined = points.select("*", *[F.lit(float(baseline[k])).alias(f"_base_{k}") for k in SHARES])
     kinds = F.array(

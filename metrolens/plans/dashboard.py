@@ -134,8 +134,7 @@ def leisure_share_shortlist(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mean_category_shares(spark: SparkSession, folder: str) -> DataFrame:
-    prof = inputs.profiles(spark, folder)
-    return targeting.mean_category_shares(targeting.valid_map_points(prof), prof)
+    return targeting.mean_category_shares(inputs.profiles(spark, folder))
 
 
 def station_vs_baseline(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,7 @@ def _hsum(start: int, end: int) -> str:
 _HOURS = ", ".join(HOUR_COLUMNS)
 _ALL_HOURS = _hsum(5, 24)
 _REPORTED = "(" + " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in HOUR_COLUMNS) + ")"
-_HOUR_KEYS = ", ".join(f"coalesce({c}, -1) DESC" for c in HOUR_COLUMNS)
+_HOUR_KEYS = ", ".join(f"{c} DESC NULLS LAST" for c in HOUR_COLUMNS)
 
 CLEAN_CTE = f"""
 clean AS (

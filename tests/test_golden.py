@@ -99,7 +99,7 @@ def test_map_and_targeting(g):
         "Dogwood",
         "Alder",
     ]
-    means = _by(targeting.mean_category_shares(points, prof).filter("year = 2021"), "category")
+    means = _by(targeting.mean_category_shares(prof).filter("year = 2021"), "category")
     assert means["residential"]["mean_business_share"] == pytest.approx(0.255)
     assert means["residential"]["mean_leisure_share"] == pytest.approx(0.145)
     tiers = _by(targeting.tier_from_label(points), "year", "station_name")
