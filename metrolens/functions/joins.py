@@ -25,3 +25,11 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def broadcast_per_year(df: DataFrame) -> DataFrame:
+    """Broadcast a table holding one row per calendar year (per-year means,
+    cut points): its size is bounded by the years of service, not by the
+    rows. Joining it by shuffling on the year alone would instead put a
+    whole year's rows in one task."""
+    return F.broadcast(df)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from metrolens.config import CATEGORIES, OFF_DAY_TYPES, OFFDAY_KPIS, PEAK_BAND, SUMMARY_COLUMNS, WEEKDAY_KPIS
 from metrolens.functions.expressions import band_sum, safe_ratio
-from metrolens.functions.joins import broadcast_if_bounded
+from metrolens.functions.joins import broadcast_if_bounded, broadcast_per_year
 from metrolens.operators.cleaning import located_stations
 
 
@@ -108,7 +108,7 @@ def commuter_quadrant(name_bands: DataFrame) -> DataFrame:
     )
     means = wd.groupBy("year").agg(F.avg("x_value").alias("avg_x"), F.avg("y_value").alias("avg_y"))
     return (
-        wd.join(means, "year")
+        wd.join(broadcast_per_year(means), "year")
         .filter((F.col("x_value") > F.col("avg_x")) & (F.col("y_value") > F.col("avg_y")))
         .select(
             "year",

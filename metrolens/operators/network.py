@@ -105,7 +105,9 @@ def rank_desc(df: DataFrame, partition: list[str], value: str, buckets: int = 64
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*partition).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
     cut_value = F.col(value).cast("double")
-    bucketed = df.join(cuts, partition, "left").withColumn(
+    # One row of cut points per partition key; ranks are taken per year here,
+    # so the table is bounded by the years of service.
+    bucketed = df.join(F.broadcast(cuts), partition, "left").withColumn(
         "_b",
         F.size(F.filter(F.coalesce(F.col("_cuts"), F.array()), lambda c: c.cast("double") < cut_value)),
     )
@@ -124,7 +126,7 @@ def rank_desc(df: DataFrame, partition: list[str], value: str, buckets: int = 64
     within = Window.partitionBy(*partition, "_b").orderBy(F.col(value).desc())
     return (
         bucketed.withColumn("_r", F.rank().over(within))
-        .join(above, [*partition, "_b"])
+        .join(F.broadcast(above), [*partition, "_b"])
         .withColumn("rank", (F.col("_r") + F.col("_above")).cast("int"))
         .drop("_cuts", "_b", "_r", "_above")
     )

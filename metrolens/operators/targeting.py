@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metrolens.config import CATEGORIES, FIXED_BASELINE
 from metrolens.functions.expressions import is_finite
+from metrolens.functions.joins import broadcast_per_year
 
 SHARES = {"residential": "residential_share", "business": "business_share", "leisure": "leisure_share"}
 
@@ -116,7 +117,7 @@ def station_vs_baseline(points: DataFrame, baseline: dict[str, float] | None = N
     """
     if baseline is None:
         means = points.groupBy("year").agg(*[F.avg(c).alias(f"_base_{k}") for k, c in SHARES.items()])
-        joined = points.join(means, "year")
+        joined = points.join(broadcast_per_year(means), "year")
     else:
         joined = points.select("*", *[F.lit(float(baseline[k])).alias(f"_base_{k}") for k in SHARES])
     kinds = F.array(
