@@ -18,8 +18,14 @@ def _stored_by_year(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def clean_ridership(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the deduplicated ridership table partitioned by year."""
-    return _stored_by_year(spark, inputs.cleaned(spark, folder), work_path(spark, folder, "clean_ridership"))
+    """Store the deduplicated ridership table partitioned by year.
+
+    Each write task sorts its rows by year and date (no extra shuffle), so
+    every file covers a narrow date range and date filters on the stored
+    table skip most row groups.
+    """
+    clean = inputs.cleaned(spark, folder).sortWithinPartitions("year", "service_date")
+    return _stored_by_year(spark, clean, work_path(spark, folder, "clean_ridership"))
 
 
 def clean_day_calendar(spark: SparkSession, folder: str) -> DataFrame:
