@@ -334,3 +334,41 @@ def coverage_gaps(clean: DataFrame, calendar: DataFrame) -> DataFrame:
         (F.col("expected_days") - F.coalesce(F.col("_seen"), F.lit(0))).cast("bigint").alias("missing_days"),
     )
 
+
+
+def station_offday_lift(tagged: DataFrame) -> DataFrame:
+    """Average daily riders of each station name on off-days against weekdays.
+
+    A lift well above 1 marks a leisure destination whose off-day crowds are
+    worth a separate weekend campaign. Daily totals are per name and date
+    (both directions, all lines of an interchange); averages count only days
+    with rows.
+    """
+    daily = tagged.groupBy("year", "station_name", "service_date", "day_type").agg(
+        F.sum(all_hours()).alias("_t")
+    )
+    weekday = F.col("day_type") == "weekday"
+    out = daily.groupBy("year", "station_name").agg(
+        F.sum(weekday.cast("int")).cast("bigint").alias("weekday_days"),
+        F.sum((~weekday).cast("int")).cast("bigint").alias("offday_days"),
+        F.avg(F.when(weekday, F.col("_t"))).alias("weekday_avg"),
+        F.avg(F.when(~weekday, F.col("_t"))).alias("offday_avg"),
+    )
+    return out.withColumn("offday_lift", safe_ratio(F.col("offday_avg"), F.col("weekday_avg")))
+
+
+def station_rank_movers(clean: DataFrame) -> DataFrame:
+    """Change of each station name's yearly ridership rank against the year before.
+
+    rank_change is the previous rank minus the current one, so a station
+    climbing from 7th to 3rd has +4.
+    """
+    ranked = station_year_totals(clean).select("station_name", "year", "rank")
+    prev = ranked.select("station_name", (F.col("year") + 1).alias("year"), F.col("rank").alias("previous_rank"))
+    return ranked.join(prev, ["station_name", "year"]).select(
+        "station_name",
+        "year",
+        "rank",
+        "previous_rank",
+        (F.col("previous_rank") - F.col("rank")).cast("int").alias("rank_change"),
+    )

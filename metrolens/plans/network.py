@@ -90,3 +90,11 @@ def approx_daily_volume_quantiles(spark: SparkSession, folder: str) -> DataFrame
 
 def approx_top_stations(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_stations(inputs.cleaned(spark, folder))
+
+
+def station_offday_lift(spark: SparkSession, folder: str) -> DataFrame:
+    return network.station_offday_lift(inputs.tagged(spark, folder))
+
+
+def station_rank_movers(spark: SparkSession, folder: str) -> DataFrame:
+    return network.station_rank_movers(inputs.cleaned(spark, folder))

@@ -521,3 +521,20 @@ SELECT e.station_id, e.year, CAST(expected_days AS BIGINT) AS expected_days,
        CAST(coalesce(seen, 0) AS BIGINT) AS days_with_rows,
        CAST(expected_days - coalesce(seen, 0) AS BIGINT) AS missing_days
 FROM e LEFT JOIN s USING (station_id, year)"""
+
+STATION_OFFDAY_LIFT_SQL = _with(*_BASE) + f"""
+, d AS (SELECT year, station_name, service_date, day_type, sum({_ALL_HOURS}) AS t
+        FROM tagged GROUP BY year, station_name, service_date, day_type),
+a AS (SELECT year, station_name,
+             CAST(sum(CAST(day_type = 'weekday' AS INTEGER)) AS BIGINT) AS weekday_days,
+             CAST(sum(CAST(day_type <> 'weekday' AS INTEGER)) AS BIGINT) AS offday_days,
+             avg(CASE WHEN day_type = 'weekday' THEN t END) AS weekday_avg,
+             avg(CASE WHEN day_type <> 'weekday' THEN t END) AS offday_avg
+      FROM d GROUP BY year, station_name)
+SELECT *, CASE WHEN weekday_avg = 0 THEN NULL ELSE offday_avg / weekday_avg END AS offday_lift FROM a"""
+
+STATION_RANK_MOVERS_SQL = _with(CLEAN_CTE) + _TOTALS + """
+, r AS (SELECT station_name, year, CAST(rank() OVER (PARTITION BY year ORDER BY total_riders DESC) AS INTEGER) AS rank
+        FROM tot)
+SELECT c.station_name, c.year, c.rank, p.rank AS previous_rank, CAST(p.rank - c.rank AS INTEGER) AS rank_change
+FROM r c JOIN r p ON p.station_name = c.station_name AND p.year = c.year - 1"""

@@ -68,6 +68,8 @@ CASES = {
     "holiday_effect_by_line": (net.holiday_effect_by_line, ref.HOLIDAY_EFFECT_BY_LINE_SQL),
     "ridership_anomalies": (net.ridership_anomalies, ref.RIDERSHIP_ANOMALIES_SQL),
     "coverage_gaps": (net.coverage_gaps, ref.COVERAGE_GAPS_SQL),
+    "station_offday_lift": (net.station_offday_lift, ref.STATION_OFFDAY_LIFT_SQL),
+    "station_rank_movers": (net.station_rank_movers, ref.STATION_RANK_MOVERS_SQL),
 }
 
 FOLDERS = ["sf0.01", "odd"]
