@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from metrolens.config import CATEGORIES, OFF_DAY_TYPES, OFFDAY_KPIS, PEAK_BAND, SUMMARY_COLUMNS, WEEKDAY_KPIS
 from metrolens.functions.expressions import band_sum, safe_ratio
 from metrolens.functions.joins import broadcast_if_bounded, broadcast_per_year
+from metrolens.functions.reuse import read_twice
 from metrolens.operators.cleaning import located_stations
 
 
@@ -100,11 +101,13 @@ def kpi_board(name_bands: DataFrame, merge_day_types: bool = False) -> DataFrame
 def commuter_quadrant(name_bands: DataFrame) -> DataFrame:
     """Weekday station names strictly above the yearly means of morning-rush
     alighting (x) and evening-rush boarding (y), by year then score."""
-    wd = name_bands.filter(F.col("day_type") == "weekday").select(
-        "year",
-        "station_name",
-        F.col("rush_am_alight").alias("x_value"),
-        F.col("rush_pm_board").alias("y_value"),
+    wd = read_twice(
+        name_bands.filter(F.col("day_type") == "weekday").select(
+            "year",
+            "station_name",
+            F.col("rush_am_alight").alias("x_value"),
+            F.col("rush_pm_board").alias("y_value"),
+        )
     )
     means = wd.groupBy("year").agg(F.avg("x_value").alias("avg_x"), F.avg("y_value").alias("avg_y"))
     return (
@@ -165,7 +168,7 @@ def line_pct_of_leader(top_lines: DataFrame) -> DataFrame:
 
 def line_station_offday_share(tagged: DataFrame) -> DataFrame:
     """Each station's share of its line's off-day afternoon peak volume."""
-    per_station = (
+    per_station = read_twice(
         offday_peak_rows(tagged)
         .groupBy("year", "line", "station_name")
         .agg(F.sum("peak").cast("bigint").alias("peak_volume"))

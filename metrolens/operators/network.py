@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from metrolens.config import HOUR_COLUMNS, HOURS
 from metrolens.functions.expressions import hour_sum, safe_ratio
 from metrolens.functions.joins import broadcast_if_bounded
+from metrolens.functions.reuse import read_twice
 
 
 
@@ -74,7 +75,8 @@ def category_tier_counts(tiers: DataFrame) -> DataFrame:
 
 def category_changes(categories: DataFrame) -> DataFrame:
     """Names whose category differs from the year before (NULL is a value)."""
-    cur = categories.select("station_name", "year", "category")
+    categories = read_twice(categories.select("station_name", "year", "category"))
+    cur = categories
     prev = categories.select(
         "station_name", (F.col("year") + 1).alias("year"), F.col("category").alias("previous_category")
     )
@@ -102,6 +104,7 @@ def rank_desc(df: DataFrame, partition: list[str], value: str, buckets: int = 64
     runs per (key, range) and the work spreads over ``buckets`` times more
     tasks. The result is exact; the quantiles only balance the split.
     """
+    df = read_twice(df)
     probs = [i / buckets for i in range(1, buckets)]
     cuts = df.groupBy(*partition).agg(F.percentile_approx(value, probs, 1000).alias("_cuts"))
     cut_value = F.col(value).cast("double")
@@ -141,7 +144,7 @@ def station_year_totals(clean: DataFrame) -> DataFrame:
 
 def station_yoy_growth(clean: DataFrame) -> DataFrame:
     """Change in total riders per name against the year before."""
-    t = station_totals(clean).select("station_name", "year", "total_riders")
+    t = read_twice(station_totals(clean).select("station_name", "year", "total_riders"))
     prev = t.select("station_name", (F.col("year") + 1).alias("year"), F.col("total_riders").alias("previous_total"))
     return t.join(prev, ["station_name", "year"]).select(
         "station_name",
@@ -297,6 +300,8 @@ def coverage_gaps(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     by dates, so they stay as small as the calendar.
     """
     cal = calendar.select("service_date", F.year("service_date").alias("_cy"))
+    # Station, year and date of every cleaned row: read three times below.
+    clean = read_twice(clean.select("station_id", "year", "service_date").distinct())
     per_year = cal.groupBy("_cy").agg(F.count(F.lit(1)).alias("_year_days"))
     first = clean.groupBy("station_id").agg(F.min("service_date").alias("_first"))
     firsts = first.select("_first").distinct()
@@ -363,7 +368,7 @@ def station_rank_movers(clean: DataFrame) -> DataFrame:
     rank_change is the previous rank minus the current one, so a station
     climbing from 7th to 3rd has +4.
     """
-    ranked = station_year_totals(clean).select("station_name", "year", "rank")
+    ranked = read_twice(station_year_totals(clean).select("station_name", "year", "rank"))
     prev = ranked.select("station_name", (F.col("year") + 1).alias("year"), F.col("rank").alias("previous_rank"))
     return ranked.join(prev, ["station_name", "year"]).select(
         "station_name",

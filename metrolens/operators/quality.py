@@ -80,15 +80,14 @@ def late_arrivals(raw: DataFrame, max_lag_days: int = 45) -> DataFrame:
     ).filter(F.col("lag_days") > F.lit(max_lag_days))
 
 
-def calendar_disagreements(supplied: DataFrame, derived: DataFrame, raw: DataFrame) -> DataFrame:
+def calendar_disagreements(supplied: DataFrame, derived: DataFrame, counts: DataFrame) -> DataFrame:
     """Dates where the supplied and derived day types differ or one side lacks the date.
 
-    Both calendars hold one row per date, so they are bounded by the span of
-    dates; the ridership count per date is a partial aggregation.
+    ``counts`` holds the ridership rows per date. Both calendars hold one row
+    per date, so they are bounded by the span of dates.
     """
     s = supplied.select("service_date", F.col("day_type").alias("supplied_type"))
     d = derived.select("service_date", F.col("day_type").alias("derived_type"))
-    counts = raw.groupBy("service_date").agg(F.count(F.lit(1)).alias("ridership_rows"))
     diff = s.join(d, "service_date", "full_outer").filter(~F.col("supplied_type").eqNullSafe(F.col("derived_type")))
     return diff.join(counts, "service_date", "left").select(
         "service_date",

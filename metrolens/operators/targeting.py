@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from metrolens.config import CATEGORIES, FIXED_BASELINE
 from metrolens.functions.expressions import is_finite
 from metrolens.functions.joins import broadcast_per_year
+from metrolens.functions.reuse import read_twice
 
 SHARES = {"residential": "residential_share", "business": "business_share", "leisure": "leisure_share"}
 
@@ -116,6 +117,7 @@ def station_vs_baseline(points: DataFrame, baseline: dict[str, float] | None = N
     fixed shares uses those in every year.
     """
     if baseline is None:
+        points = read_twice(points)
         means = points.groupBy("year").agg(*[F.avg(c).alias(f"_base_{k}") for k, c in SHARES.items()])
         joined = points.join(broadcast_per_year(means), "year")
     else:

@@ -4,7 +4,9 @@ and coordinate gaps, spellings, stated years and missing hours."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from metrolens.functions.reuse import read_twice
 from metrolens.operators import cleaning, quality
 from metrolens.plans import inputs
 from metrolens.sources import tables
@@ -24,8 +26,10 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 def calendar_disagreements(spark: SparkSession, folder: str) -> DataFrame:
     raw = tables.ridership(spark, folder)
-    derived = cleaning.build_day_calendar(raw, tables.public_holidays(spark, folder))
-    return quality.calendar_disagreements(inputs.calendar(spark, folder), derived, raw)
+    # Rows per date, once; its dates are also the dates the derived calendar covers.
+    counts = read_twice(raw.groupBy("service_date").agg(F.count(F.lit(1)).alias("ridership_rows")))
+    derived = cleaning.build_day_calendar(counts, tables.public_holidays(spark, folder))
+    return quality.calendar_disagreements(inputs.calendar(spark, folder), derived, counts)
 
 
 def stations_without_coordinates(spark: SparkSession, folder: str) -> DataFrame:

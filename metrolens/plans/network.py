@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolens.operators import approx, classify, network
+from metrolens.functions.reuse import read_twice
 from metrolens.plans import inputs
 from metrolens.sources import tables
 
@@ -18,7 +19,8 @@ def day_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_category_mix(spark: SparkSession, folder: str) -> DataFrame:
-    clean = inputs.cleaned(spark, folder)
+    # The cleaned rows feed both the summaries and the station lines.
+    clean = read_twice(inputs.cleaned(spark, folder))
     sbs = inputs.station_bands(spark, folder, clean=clean)
     nbs = inputs.name_bands(spark, folder, clean=clean)
     return network.line_category_mix(sbs, clean, classify.station_category(nbs))
