@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import LongType, StructType
 
 BATCH = "batch_id"
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from metrolens.functions.joins import broadcast_if_bounded
 from metrolens.operators import ingest
