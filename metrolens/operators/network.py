@@ -57,13 +57,19 @@ def line_category_mix(station_bands: DataFrame, clean: DataFrame, categories: Da
 
 def interchange_stations(clean: DataFrame) -> DataFrame:
     """Names served by two or more station numbers in a year."""
+    # One row per station number and line first (a hash aggregation with
+    # map-side sums); the distinct counts then run over those few rows instead
+    # of expanding every fact row once per distinct aggregate.
+    per_station = clean.groupBy("year", "station_name", "station_id", "line").agg(
+        F.sum(all_hours()).alias("_riders")
+    )
     return (
-        clean.groupBy("year", "station_name")
+        per_station.groupBy("year", "station_name")
         .agg(
             F.count_distinct("station_id").cast("bigint").alias("station_count"),
             F.count_distinct("line").cast("bigint").alias("line_count"),
             F.sort_array(F.collect_set("line")).alias("lines"),
-            F.sum(all_hours()).cast("bigint").alias("total_riders"),
+            F.sum("_riders").cast("bigint").alias("total_riders"),
         )
         .filter(F.col("station_count") >= 2)
     )
@@ -156,10 +162,15 @@ def station_yoy_growth(clean: DataFrame) -> DataFrame:
 
 
 def line_daily_totals(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("line", "service_date").agg(
-        F.sum(_riders("board")).cast("bigint").alias("boardings"),
-        F.sum(_riders("alight")).cast("bigint").alias("alightings"),
-        F.count_distinct("station_id").cast("bigint").alias("stations"),
+    """Boardings, alightings and reporting stations per line and day; the
+    per-station sums come first, so counting stations needs no distinct."""
+    per_station = clean.groupBy("line", "service_date", "station_id").agg(
+        F.sum(_riders("board")).alias("_b"), F.sum(_riders("alight")).alias("_a")
+    )
+    return per_station.groupBy("line", "service_date").agg(
+        F.sum("_b").cast("bigint").alias("boardings"),
+        F.sum("_a").cast("bigint").alias("alightings"),
+        F.count(F.lit(1)).cast("bigint").alias("stations"),
     )
 
 
