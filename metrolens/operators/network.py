@@ -175,8 +175,14 @@ def line_daily_totals(clean: DataFrame) -> DataFrame:
 
 
 def line_monthly_totals(clean: DataFrame) -> DataFrame:
-    return clean.groupBy("line", "year", F.month("service_date").cast("int").alias("month")).agg(
-        F.sum(all_hours()).cast("bigint").alias("riders"),
+    """Riders, reporting stations and service days per line and month; the
+    distinct counts run over per-station-day sums, not over fact rows."""
+    month = F.month("service_date").cast("int").alias("month")
+    per_day = clean.groupBy("line", "year", month, "station_id", "service_date").agg(
+        F.sum(all_hours()).alias("_riders")
+    )
+    return per_day.groupBy("line", "year", "month").agg(
+        F.sum("_riders").cast("bigint").alias("riders"),
         F.count_distinct("station_id").cast("bigint").alias("stations"),
         F.count_distinct("service_date").cast("bigint").alias("service_days"),
     )
