@@ -36,9 +36,12 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
         raise q.exception()
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Store one micro-batch's output; a replay of the batch overwrites it."""
-    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{BATCH}={batch_id}")
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(f"{root.rstrip('/')}/{BATCH}={batch_id}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType, before: int | None = None) -> DataFrame:

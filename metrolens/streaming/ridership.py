@@ -30,6 +30,12 @@ from metrolens.streaming.common import BATCH, latest_per_key, read_batches, run_
 log = logging.getLogger("metrolens.streaming")
 
 KEY = list(cleaning.RIDERSHIP_KEY)
+SERVICE_YEAR = "service_year"
+
+
+def _years(df: DataFrame) -> list[int]:
+    """Distinct values of column ``y``: at most one per year."""
+    return sorted(r["y"] for r in df.distinct().collect() if r["y"] is not None)
 
 
 def winners(stream: DataFrame) -> DataFrame:
@@ -111,16 +117,33 @@ def station_bands(stream: DataFrame, calendar: DataFrame, root: str) -> DataFram
     raw_schema = _raw_schema(stream)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes, batch_id)
+        # The log is partitioned by service year: every version of a key shares
+        # its service date, so a key's history lives in one partition.
+        write_batch(batch.withColumn(SERVICE_YEAR, F.year("service_date")), changes, batch_id, [SERVICE_YEAR])
         logged = read_batches(spark, changes, raw_schema)
+        batch_years = _years(batch.select(F.year("service_date").alias("y")))
         previous = latest_per_key(
-            logged.filter(F.col(BATCH) < F.lit(batch_id)).join(batch.select(*KEY), KEY, "left_semi"), KEY
-        )
+            logged.filter((F.col(BATCH) < F.lit(batch_id)) & F.col(SERVICE_YEAR).isin(batch_years))
+            .join(batch.select(*KEY), KEY, "left_semi"),
+            KEY,
+        ).drop(SERVICE_YEAR)
         group = [F.coalesce(F.col("year"), F.year("service_date")).cast("int").alias("year"), F.col("station_id")]
         touched = batch.select(*group).unionByName(previous.select(*group)).distinct()
+        # Service years whose keys can land in a touched year (normally the same
+        # years; a stated year may differ from the date's): only the year
+        # columns of the log are read to find them.
+        touched_years = _years(touched.select(F.col("year").alias("y")))
+        source_years = _years(
+            logged.filter(F.coalesce(F.col("year"), F.col(SERVICE_YEAR)).isin(touched_years)).select(
+                F.col(SERVICE_YEAR).alias("y")
+            )
+        )
         current = latest_per_key(
-            logged.join(touched.select("station_id").distinct(), "station_id", "left_semi"), KEY
-        ).drop(BATCH)
+            logged.filter(F.col(SERVICE_YEAR).isin(source_years)).join(
+                touched.select("station_id").distinct(), "station_id", "left_semi"
+            ),
+            KEY,
+        ).drop(BATCH, SERVICE_YEAR)
         rows = cleaning.clean_ridership(current).join(touched, ["year", "station_id"], "left_semi")
         sbs = bands.station_band_summary(cleaning.day_type_tagging(rows, calendar))
         marker = touched.join(sbs.select("year", "station_id").distinct(), ["year", "station_id"], "left_anti")
