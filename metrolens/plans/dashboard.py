@@ -11,9 +11,20 @@ from metrolens.session import work_path
 from metrolens.sources import tables
 
 
-def _stored_by_year(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` partitioned by year (replacing earlier runs) and read it back."""
-    df.write.mode("overwrite").partitionBy("year").parquet(path)
+def _stored_by_year(
+    spark: SparkSession, df: DataFrame, path: str, sort_by: tuple[str, ...] = (), rebalance: bool = True
+) -> DataFrame:
+    """Write ``df`` partitioned by year (replacing earlier runs) and read it back.
+
+    For the summaries the rebalance hint lets adaptive execution size the
+    write tasks per year and split a busy year, instead of one small file per
+    year from every task. Fact-sized tables skip it: a second full shuffle
+    would cost more than the extra files.
+    """
+    out = df.hint("rebalance", "year") if rebalance else df
+    if sort_by:
+        out = out.sortWithinPartitions(*sort_by)
+    out.write.mode("overwrite").partitionBy("year").parquet(path)
     return spark.read.parquet(path).select(*df.columns)
 
 
@@ -24,8 +35,13 @@ def clean_ridership(spark: SparkSession, folder: str) -> DataFrame:
     every file covers a narrow date range and date filters on the stored
     table skip most row groups.
     """
-    clean = inputs.cleaned(spark, folder).sortWithinPartitions("year", "service_date")
-    return _stored_by_year(spark, clean, work_path(spark, folder, "clean_ridership"))
+    return _stored_by_year(
+        spark,
+        inputs.cleaned(spark, folder),
+        work_path(spark, folder, "clean_ridership"),
+        ("year", "service_date"),
+        rebalance=False,
+    )
 
 
 def clean_day_calendar(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,6 +38,11 @@ def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: list[str] | None = None) -> None:
     """Store one micro-batch's output; a replay of the batch overwrites it."""
+    if partition_by:
+        # Adaptive execution sizes the output partitions by these columns and
+        # splits a skewed one, so a busy year gives neither one huge task nor
+        # thousands of tiny files.
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
