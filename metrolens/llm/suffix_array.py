@@ -67,26 +67,32 @@ def _induce_buckets(s: np.ndarray, small: np.ndarray, ends: np.ndarray, lms: np.
 
 def _induce_each(s: np.ndarray, small: np.ndarray, ends: np.ndarray, lms: np.ndarray) -> np.ndarray:
     """The same, one suffix after another, for large alphabets."""
-    n, text, kind = len(s), s.tolist(), small.tolist()
-    out = [-1] * n
-    tail = ends.tolist()
+    n, text = len(s), s.tolist()
+
+    def symbols_before(kind: bool) -> list[int]:
+        """By position the symbol before it, -1 where there is none or its suffix is of the other kind."""
+        return [-1, *np.where(small[:-1] == kind, s[:-1], -1).tolist(), -1]
+
+    # The last entry stands for places that are still empty.
+    out, tail = [n] * n, ends.tolist()
     for i in lms[::-1].tolist():
         tail[text[i]] -= 1
         out[tail[text[i]]] = i
-    head = [0, *ends[:-1].tolist()]
+    before, head = symbols_before(False), [0, *ends[:-1].tolist()]
     out[head[text[-1]]] = n - 1
     head[text[-1]] += 1
-    for k in range(n):
-        i = out[k] - 1
-        if i >= 0 and not kind[i]:
-            out[head[text[i]]] = i
-            head[text[i]] += 1
-    tail = ends.tolist()
-    for k in range(n - 1, -1, -1):
-        i = out[k] - 1
-        if i >= 0 and kind[i]:
-            tail[text[i]] -= 1
-            out[tail[text[i]]] = i
+    # Places filled on the way are still ahead, and so get their turn.
+    for i in out:
+        c = before[i]
+        if c >= 0:
+            out[head[c]] = i - 1
+            head[c] += 1
+    before, tail = symbols_before(True), ends.tolist()
+    for i in reversed(out):
+        c = before[i]
+        if c >= 0:
+            tail[c] -= 1
+            out[tail[c]] = i - 1
     return np.array(out, np.int64)
 
 
