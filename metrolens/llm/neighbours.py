@@ -24,10 +24,12 @@ def in_order(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     if cuts:
         keyed = Bucketizer(splits=[float("-inf"), *cuts, float("inf")], inputCol="_near", outputCol="_range").transform(keyed)
     else:
-        keyed = keyed.withColumn("_range", F.lit(0.0))
+        keyed = keyed.withColumn("_range", F.lit(0))
+    # A double would be normalised before each grouping, and that takes another shuffle.
+    keyed = keyed.withColumn("_range", F.col("_range").cast("int"))
     firsts = sorted(keyed.groupBy("_range").agg(F.min("_key").alias("_key")).collect())
     visits = [(r["_key"], firsts[i - 1]["_range"]) for i, r in enumerate(firsts)]
-    visits = spark.createDataFrame(visits, "_key long, _visit double")
+    visits = spark.createDataFrame(visits, "_key long, _visit int")
     dealt = keyed.join(F.broadcast(visits), "_key", "left").select(
         *columns, "_key",
         F.explode(F.array_compact(F.array(F.struct(F.col("_range"), F.lit(0).alias("_guest")), F.when(F.col("_visit").isNotNull(), F.struct(F.col("_visit").alias("_range"), F.lit(1).alias("_guest")))))).alias("_to"),
