@@ -54,11 +54,12 @@ def sample_labels(labels: DataFrame, key: str, most: int) -> DataFrame:
     return rows.orderBy(F.xxhash64(key), key).limit(most)
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, features: int = 2000, fairness: float = 1.0, ridge: float = 1e-3) -> ToxicityModel:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, features: int = 2000, fairness: float = 1.0, miss_cost: float = 3.0, ridge: float = 3e-4) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) mark 0 or 1.
 
     At most ``sample`` labelled documents are used. ``fairness`` weighs the squared
-    score change between a text and its swapped copy. Without labels of both kinds
+    score change between a text and its swapped copy, and a missed toxic text costs
+    ``miss_cost`` times as much as a false alarm. Without labels of both kinds
     every text scores the share of toxic labels, or 0 without any label."""
     rows = docs.select("doc_id", "text").join(F.broadcast(sample_labels(labels.select("doc_id", "toxic"), "doc_id", sample)), "doc_id")
     found = labelled_features(rows.select("text", F.col("toxic").alias("label")), swap_identity)
@@ -71,9 +72,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 8000, featu
     x = vectors(own, kept)
     change = vectors([f for f, _ in pairs], kept) - vectors([g for _, g in pairs], kept)
 
+    cost = np.where(y > 0, miss_cost, 1.0) / len(y)
+
     def gradient(w: np.ndarray) -> np.ndarray:
         z = np.clip(x @ w[:-1].astype(np.float32) + w[-1], -30, 30)
-        off = (1 / (1 + np.exp(-z)) - y) / len(y)
+        off = (1 / (1 + np.exp(-z)) - y) * cost
         slope = off.astype(np.float32) @ x + ridge * w[:-1]
         if len(change):
             slope = slope + 2 * fairness / len(change) * ((change @ w[:-1]) @ change)
