@@ -96,7 +96,7 @@ def mean_category_shares(profiles: DataFrame) -> DataFrame:
         "business_share",
         "leisure_share",
     )
-    hit = F.col("_point") & (F.col("_own") == F.col("category"))
+    hit = F.coalesce(F.col("_point") & (F.col("_own") == F.col("category")), F.lit(False))
     return per_row.groupBy("year", "category").agg(
         F.sum(hit.cast("int")).cast("bigint").alias("stations"),
         F.coalesce(F.avg(F.when(hit, F.col("business_share"))), F.lit(0.0)).alias("mean_business_share"),

@@ -24,7 +24,8 @@ def _stored_by_year(
     out = df.hint("rebalance", "year") if rebalance else df
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
-    out.write.mode("overwrite").partitionBy("year").parquet(path)
+    # Static: years that the rows no longer have must go.
+    out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path)
     return spark.read.parquet(path).select(*df.columns)
 
 

@@ -16,9 +16,9 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def calendar(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaned calendar, cached: it has one row per day of the span and
-    every plan joins it, so its size check and broadcast read memory."""
-    return cleaning.clean_day_calendar(tables.day_calendar(spark, folder)).cache()
+    """The cleaned calendar: one row per day, read anew by each plan, so that a
+    corrected file counts at once."""
+    return cleaning.clean_day_calendar(tables.day_calendar(spark, folder))
 
 
 def tagged(spark: SparkSession, folder: str, keep: Iterable[str] | None = None, clean: DataFrame | None = None) -> DataFrame:

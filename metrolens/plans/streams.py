@@ -16,11 +16,13 @@ from metrolens.streaming import exports as export_stream
 from metrolens.streaming import ridership as ridership_stream
 
 
-def _root(spark: SparkSession, folder: str, job: str) -> str:
-    """Checkpoint and output folder of a stream. The library version is part
-    of it: a new version may keep its state differently, so it starts its own
-    checkpoint instead of resuming an incompatible one."""
-    return work_path(spark, folder, "streams", f"{job}-{__version__}")
+def _root(spark: SparkSession, folder: str, job: str, table: str = "ridership_hourly") -> str:
+    """Checkpoint and output folder of a stream over ``table``. The library version is
+    part of it: a new version may keep its state differently, so it starts its own
+    checkpoint instead of resuming an incompatible one. A replaced input file
+    starts a new one as well."""
+    base = work_path(spark, folder, "streams", f"{job}-{__version__}")
+    return common.unchanged_run(spark, base, common.table_source(folder, table))
 
 
 def _ridership_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,5 +54,5 @@ def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     schema = tables.export_lines(spark, folder).schema
     lines = common.read_stream(spark, common.table_source(folder, "export_lines"), schema)
     return export_stream.ingest_stream(
-        lines, tables.export_column_maps(spark, folder), _root(spark, folder, "export_ingest")
+        lines, tables.export_column_maps(spark, folder), _root(spark, folder, "export_ingest", "export_lines")
     )

@@ -27,6 +27,8 @@ def build_session(master: str | None = None, app_name: str = "metrolens", shuffl
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # Checkpoints go once nothing refers to them any more.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streaming upsert state grows with the keys: keep it in RocksDB on local
         # disk (checkpointed to the shared folder) rather than on the JVM heap.
         .config(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,6 +28,36 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     return reader.parquet(path)
 
 
+def unchanged_run(spark: SparkSession, base: str, source: str) -> str:
+    """The newest run folder under ``base`` if the files it has read are as they were, else
+    a new one: a stream skips every path that it has seen, even if the file was replaced.
+
+    The files now at ``source`` are noted in the folder, for the next start."""
+    files = spark.read.format("binaryFile").load(source).select("path", "modificationTime", "length")
+    run = 0
+    while True:
+        root = f"{base}/run-{run}"
+        seen = read_table(spark, f"{root}/inputs")
+        if seen is None:
+            break
+        both = seen.alias("a").join(files.alias("b"), "path")
+        if both.where("a.length <> b.length or a.modificationTime <> b.modificationTime").isEmpty():
+            break
+        run += 1
+    files.write.mode("overwrite").parquet(f"{root}/inputs")
+    return root
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, None if there is none."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, in as many batches as the source
     allows, then stop. A rerun resumes from the checkpoint."""

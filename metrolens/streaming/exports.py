@@ -29,7 +29,8 @@ def ingest_stream(lines: DataFrame, manifest: DataFrame, root: str) -> DataFrame
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         done = read_batches(spark, files_root, FILES_SCHEMA, before=batch_id).select("file_name")
         fresh = batch.join(broadcast_if_bounded(done), "file_name", "left_anti")
-        data, _, _ = exports.parsed_exports(fresh, manifest)
+        data, positions, _ = exports.parsed_exports(fresh, manifest)
+        ingest.check_columns(fresh, manifest, positions)
         write_batch(exports.typed_rows(data), rows_root, batch_id)
         write_batch(ingest.quarantined_lines(data), quarantine_root, batch_id)
         arrived = fresh.select("file_name").distinct().join(broadcast_if_bounded(listed), "file_name", "left_semi")
