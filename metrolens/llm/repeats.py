@@ -121,7 +121,9 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
 
     here = texts.mapInArrow(split, "_doc long, _hash int, at long, anchor long, stretch long")
     often = here.groupBy("anchor").agg(F.count("*").alias("n"), F.min("stretch").alias("a"), F.max("stretch").alias("b")).where("n > 1")
-    here = read_twice(here.join(often.select("anchor", F.expr("a = b").alias("alike")), "anchor"))
+    # Stored first: Spark splits a very frequent anchor in a join, but not below an aggregation.
+    often = read_twice(often.select("anchor", F.expr("a = b").alias("alike")))
+    here = read_twice(here.join(often, "anchor"))
     mixed = here.where("not alike")
 
     # One text stands for all equal stretches.
