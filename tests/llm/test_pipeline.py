@@ -10,7 +10,7 @@ def test_stages_keep_columns_and_clean_documents(spark):
     rng = random.Random(1)
     clean = [words(rng, 80) for _ in range(30)]
     passage = words(rng, 60)
-    texts = clean + [clean[0], clean[1] + " more"] + [words(rng, 60) + passage + words(rng, 60) for _ in range(3)] + ODD
+    texts = clean + [clean[0], clean[1].upper()] + [words(rng, 60) + passage + words(rng, 60) for _ in range(3)] + ODD
     docs = documents(spark, texts, sources=[None if i % 9 == 0 else f"s{i % 3}" for i in range(len(texts))], langs=["aa"] * len(texts))
     columns = docs.columns
     for name, stage in STAGES:
@@ -18,12 +18,12 @@ def test_stages_keep_columns_and_clean_documents(spark):
         rows = docs.collect()
         if name != "packing":
             assert docs.columns == columns
-            assert {r["text"] for r in rows} >= set(clean[1:])
+            assert {r["text"] for r in rows} >= set(clean)
         docs = spark.createDataFrame(rows, docs.schema)
         if name == "language_id":
             assert None not in {r["text"] for r in rows} and "123" not in {r["text"] for r in rows}
         if name == "near_dedup":
-            assert not {r["doc_id"] for r in rows} & {30}
+            assert not {r["doc_id"] for r in rows} & {30, 31}
         if name == "repeated_passages":
             assert not any(passage in r["text"] for r in rows) and all(r["n_chars"] == len(r["text"]) for r in rows)
     assert {r["doc_id"] for r in rows} >= set(range(30))
