@@ -161,6 +161,28 @@ def located_stations(coords: DataFrame) -> DataFrame:
     return coords.dropDuplicates(["station_id"]).select("station_id", "lat", "lon")
 
 
+def _days_of_type(calendar: DataFrame, keep: Iterable[str] | None) -> DataFrame:
+    """The calendar's dates with their day type, restricted to the types in ``keep``."""
+    cal = calendar.select("service_date", "day_type")
+    if keep is None:
+        return cal
+    keep = list(keep)
+    unknown = set(keep) - set(DAY_TYPES)
+    if unknown:
+        raise ValueError(f"unknown day types: {sorted(unknown)}")
+    return cal.filter(F.col("day_type").isin(keep))
+
+
+def on_day_types(raw: DataFrame, calendar: DataFrame, keep: Iterable[str]) -> DataFrame:
+    """Raw rows on days of the types in ``keep``.
+
+    All versions of a ridership key share its date, so dropping the other days before
+    the versions are compared gives the same winners and shuffles fewer rows.
+    """
+    days = _days_of_type(calendar, keep).select("service_date")
+    return raw.join(broadcast_if_bounded(days), "service_date", "left_semi")
+
+
 def day_type_tagging(
     clean: DataFrame,
     calendar: DataFrame,
@@ -173,14 +195,7 @@ def day_type_tagging(
     span, and is broadcast after a size check. Dates the calendar lacks drop
     out; ``keep`` restricts the day types.
     """
-    cal = calendar.select("service_date", "day_type")
-    if keep is not None:
-        keep = list(keep)
-        unknown = set(keep) - set(DAY_TYPES)
-        if unknown:
-            raise ValueError(f"unknown day types: {sorted(unknown)}")
-        cal = cal.filter(F.col("day_type").isin(keep))
-    return clean.join(broadcast_if_bounded(cal), "service_date", "inner")
+    return clean.join(broadcast_if_bounded(_days_of_type(calendar, keep)), "service_date", "inner")
 
 
 def is_offday(day_type: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from metrolens.config import HOUR_COLUMNS, HOURS
+from metrolens.config import HOUR_COLUMNS, HOURS, SUMMARY_BANDS
 from metrolens.functions.expressions import hour_sum, safe_ratio
 from metrolens.functions.joins import broadcast_if_bounded
 from metrolens.functions.reuse import read_twice
@@ -75,6 +75,48 @@ def interchange_stations(clean: DataFrame) -> DataFrame:
     )
 
 
+def line_transfer_load(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Riders at interchanges by line and day type, with each line's share.
+
+    A name is an interchange by all its rows, also those on dates the calendar lacks,
+    while riders count only on listed dates. One aggregation of the fact rows serves both.
+    """
+    days = broadcast_if_bounded(calendar.select("service_date", "day_type"))
+    sums = read_twice(
+        clean.join(days, "service_date", "left")
+        .groupBy("year", "station_name", "station_id", "line", "day_type")
+        .agg(F.sum(all_hours()).alias("_riders"))
+    )
+    names = ["year", "station_name"]
+    interchanges = sums.groupBy(*names).agg(F.count_distinct("station_id").alias("_n")).filter(F.col("_n") >= 2)
+    # One row per line of a name and day type.
+    all_lines = Window.partitionBy(*names, "day_type")
+    return (
+        sums.filter(F.col("day_type").isNotNull())
+        .join(interchanges.select(*names), names, "left_semi")
+        .groupBy(*names, "line", "day_type")
+        .agg(F.sum("_riders").cast("bigint").alias("riders"))
+        .withColumn("line_share", safe_ratio(F.col("riders"), F.sum("riders").over(all_lines)))
+    )
+
+
+def station_day_profile(banded: DataFrame) -> DataFrame:
+    """Riders per station, date and hour band over both directions, a row per band.
+
+    ``banded`` holds band totals per ridership row. Bands overlap, so only ``total``
+    counts every rider once.
+    """
+    per_day = banded.groupBy("station_id", "service_date").agg(
+        F.min("station_name").alias("station_name"),
+        F.min("line").alias("line"),
+        *[F.sum(b).cast("bigint").alias(b) for b in SUMMARY_BANDS],
+    )
+    each = F.explode(F.array(*[F.struct(F.lit(b).alias("band"), F.col(b).alias("riders")) for b in SUMMARY_BANDS]))
+    return per_day.select("station_id", "station_name", "line", "service_date", each.alias("_b")).select(
+        "station_id", "station_name", "line", "service_date", "_b.band", "_b.riders"
+    )
+
+
 def category_tier_counts(tiers: DataFrame) -> DataFrame:
     return tiers.groupBy("year", "category", "tier").agg(F.count(F.lit(1)).cast("bigint").alias("stations"))
 

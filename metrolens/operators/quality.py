@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from metrolens.config import HOUR_COLUMNS, HOURS, RIDERSHIP_COLUMNS
 from metrolens.functions.expressions import hour_sum, utc_date
 from metrolens.functions.joins import broadcast_if_bounded
+from metrolens.functions.reuse import read_twice
 from metrolens.operators.cleaning import RIDERSHIP_KEY, clean_station_coords, keyed_ridership, version_order
+from metrolens.operators.network import rank_desc
 
 
 def ridership_correction_log(raw: DataFrame) -> DataFrame:
@@ -171,3 +173,102 @@ def null_hour_rates(clean: DataFrame) -> DataFrame:
         F.col("_h.null_cells").cast("bigint").alias("null_cells"),
         (F.col("_h.null_cells") / F.col("cells")).alias("null_rate"),
     )
+
+
+def incomplete_file_loads(raw: DataFrame, listed: DataFrame) -> DataFrame:
+    """Rows loaded from each export file against the number the operator wrote.
+
+    Rows equal in every column count once. Copies share their ridership key, so within a
+    key one hash tells the other columns apart, and only keys and hashes are shuffled.
+    """
+    rest = [c for c in RIDERSHIP_COLUMNS if c not in ("source_file", *RIDERSHIP_KEY)]
+    # The hash skips NULLs, so a mark says which columns have them.
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in rest])
+    rows = raw.select("source_file", *RIDERSHIP_KEY, F.xxhash64(*rest, missing).alias("_rest")).distinct()
+    loaded = rows.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("loaded_rows"))
+    expected = listed.groupBy("file_name").agg(F.max("expected_rows").alias("expected_rows"))
+    n, want = F.col("loaded_rows"), F.col("expected_rows")
+    status = (
+        F.when(want.isNull(), "unlisted").when(n == want, "complete").when(n > want, "surplus").when(n == 0, "missing").otherwise("partial")
+    )
+    return (
+        expected.join(loaded, "file_name", "full")
+        .withColumn("loaded_rows", F.coalesce("loaded_rows", F.lit(0)).cast("bigint"))
+        .select("file_name", status.alias("status"), "expected_rows", "loaded_rows", (want - n).alias("missing_rows"))
+    )
+
+
+def reexport_requests(raw: DataFrame, periods: DataFrame) -> DataFrame:
+    """Unbroken date ranges on which a station was in service but has no ridership.
+
+    Only dates within the span of the whole ridership table count. Everything here is one
+    row per station and day, which repeated rows and overlapping periods don't add to.
+    """
+    first, last = raw.agg(F.min("service_date"), F.max("service_date")).first()
+    start = F.greatest("active_from", F.lit(first).cast("date"))
+    stop = F.least(F.coalesce("active_to", F.lit(last).cast("date")), F.lit(last).cast("date"))
+    spans = periods.select("station_id", start.alias("_start"), stop.alias("_stop")).distinct().filter("_start <= _stop")
+    if first is None:
+        spans = spans.limit(0)
+    in_service = spans.select("station_id", F.explode(F.sequence("_start", "_stop")).alias("service_date")).distinct()
+    missing = in_service.join(raw.select("station_id", "service_date").distinct(), ["station_id", "service_date"], "left_anti")
+    # Days in a row keep the same distance to their number.
+    number = F.row_number().over(Window.partitionBy("station_id").orderBy("service_date"))
+    return (
+        missing.withColumn("_run", F.date_sub("service_date", number))
+        .groupBy("station_id", "_run")
+        .agg(
+            F.min("service_date").alias("gap_start"),
+            F.max("service_date").alias("gap_end"),
+            F.count(F.lit(1)).cast("bigint").alias("missing_days"),
+        )
+        .drop("_run")
+    )
+
+
+def annual_figures_restatement(raw: DataFrame) -> DataFrame:
+    """Yearly riders per station name as known when the year was closed, against today's.
+
+    A year closes on 1 February (UTC) of the next. The rows loaded before and after are
+    deduplicated apart in one shuffle, which leaves at most two rows per ridership key:
+    the later one, if there is one, is today's.
+    """
+    closes = F.make_timestamp(F.year("service_date") + 1, F.lit(2), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
+    late = F.col("loaded_at") >= closes
+    newest = Window.partitionBy(*RIDERSHIP_KEY, "_late").orderBy(*version_order())
+    kept = (
+        keyed_ridership(raw)
+        .withColumn("_late", late)
+        .withColumn("_n", F.row_number().over(newest))
+        .filter("_n = 1")
+        .select(
+            *RIDERSHIP_KEY,
+            "_late",
+            F.coalesce("year", F.year("service_date")).cast("int").alias("year"),
+            F.trim("station_name").alias("station_name"),
+            hour_sum(HOUR_COLUMNS).alias("_riders"),
+        )
+    )
+    revised = F.max("_late").over(Window.partitionBy(*RIDERSHIP_KEY))
+    sides = kept.withColumn("_today", F.col("_late") | ~revised)
+    totals = read_twice(
+        sides.groupBy("year", "station_name").agg(
+            F.sum(F.when(~F.col("_late"), F.col("_riders"))).alias("closing_riders"),
+            F.sum(F.when(F.col("_today"), F.col("_riders"))).alias("current_riders"),
+        )
+    )
+
+    def ranked(side: str) -> DataFrame:
+        own = totals.filter(F.col(f"{side}_riders").isNotNull()).select("year", "station_name", f"{side}_riders")
+        return rank_desc(own, ["year"], f"{side}_riders").withColumnRenamed("rank", f"{side}_rank")
+
+    closing, current = (F.coalesce(f"{side}_riders", F.lit(0)).cast("bigint") for side in ("closing", "current"))
+    return ranked("closing").join(ranked("current"), ["year", "station_name"], "full").select(
+        "year",
+        "station_name",
+        closing.alias("closing_riders"),
+        current.alias("current_riders"),
+        (current - closing).alias("difference"),
+        "closing_rank",
+        "current_rank",
+    )

@@ -104,7 +104,7 @@ def station_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def busiest_station(spark: SparkSession, folder: str) -> DataFrame:
     """Busiest weekday morning-rush boarding station name per year."""
-    return dashboard.busiest_station(inputs.name_bands(spark, folder), "rush_am_board", ["weekday"], "rush_am_board")
+    return dashboard.busiest_station(inputs.name_bands(spark, folder, keep=["weekday"]), "rush_am_board", ["weekday"], "rush_am_board")
 
 
 def kpi_board(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,7 +116,7 @@ def kpi_board_merged_offdays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def commuter_quadrant(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.commuter_quadrant(inputs.name_bands(spark, folder))
+    return dashboard.commuter_quadrant(inputs.name_bands(spark, folder, keep=["weekday"]))
 
 
 def top_offday_lines(spark: SparkSession, folder: str) -> DataFrame:

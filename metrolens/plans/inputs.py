@@ -22,16 +22,23 @@ def calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tagged(spark: SparkSession, folder: str, keep: Iterable[str] | None = None, clean: DataFrame | None = None) -> DataFrame:
-    clean = cleaned(spark, folder) if clean is None else clean
-    return cleaning.day_type_tagging(clean, calendar(spark, folder), keep)
+    days = calendar(spark, folder)
+    if clean is None:
+        raw = tables.ridership(spark, folder)
+        clean = cleaning.clean_ridership(raw if keep is None else cleaning.on_day_types(raw, days, keep))
+    return cleaning.day_type_tagging(clean, days, keep)
 
 
-def station_bands(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> DataFrame:
-    return bands.station_band_summary(tagged(spark, folder, clean=clean))
+def station_bands(
+    spark: SparkSession, folder: str, clean: DataFrame | None = None, keep: Iterable[str] | None = None
+) -> DataFrame:
+    return bands.station_band_summary(tagged(spark, folder, keep, clean))
 
 
-def name_bands(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> DataFrame:
-    return bands.name_band_summary(station_bands(spark, folder, clean=clean))
+def name_bands(
+    spark: SparkSession, folder: str, clean: DataFrame | None = None, keep: Iterable[str] | None = None
+) -> DataFrame:
+    return bands.name_band_summary(station_bands(spark, folder, clean, keep))
 
 
 def profiles(spark: SparkSession, folder: str, clean: DataFrame | None = None) -> DataFrame:

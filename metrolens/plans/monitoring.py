@@ -48,3 +48,15 @@ def stated_year_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_hour_rates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.null_hour_rates(inputs.cleaned(spark, folder))
+
+
+def incomplete_file_loads(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.incomplete_file_loads(tables.ridership(spark, folder), tables.export_row_counts(spark, folder))
+
+
+def reexport_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.reexport_requests(tables.ridership(spark, folder), tables.station_service_periods(spark, folder))
+
+
+def annual_figures_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.annual_figures_restatement(tables.ridership(spark, folder))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metrolens.operators import approx, classify, network
+from metrolens.operators import approx, bands, classify, forecast, network
 from metrolens.functions.reuse import read_twice
 from metrolens.plans import inputs
 from metrolens.sources import tables
@@ -63,7 +63,7 @@ def peak_hour_by_station(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rush_hour_share(spark: SparkSession, folder: str) -> DataFrame:
-    return network.rush_hour_share(inputs.name_bands(spark, folder))
+    return network.rush_hour_share(inputs.name_bands(spark, folder, keep=["weekday"]))
 
 
 def net_flow_by_station(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,6 +94,18 @@ def approx_top_stations(spark: SparkSession, folder: str) -> DataFrame:
     return approx.approx_top_stations(inputs.cleaned(spark, folder))
 
 
+def line_transfer_load(spark: SparkSession, folder: str) -> DataFrame:
+    return network.line_transfer_load(inputs.cleaned(spark, folder), inputs.calendar(spark, folder))
+
+
+def station_day_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return network.station_day_profile(bands.band_totals(inputs.cleaned(spark, folder)))
+
+
+def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return forecast.station_demand_forecast(inputs.cleaned(spark, folder), inputs.calendar(spark, folder))
+
+
 def station_offday_lift(spark: SparkSession, folder: str) -> DataFrame:
     return network.station_offday_lift(inputs.tagged(spark, folder))
 

@@ -538,3 +538,52 @@ STATION_RANK_MOVERS_SQL = _with(CLEAN_CTE) + _TOTALS + """
         FROM tot)
 SELECT c.station_name, c.year, c.rank, p.rank AS previous_rank, CAST(p.rank - c.rank AS INTEGER) AS rank_change
 FROM r c JOIN r p ON p.station_name = c.station_name AND p.year = c.year - 1"""
+
+LINE_TRANSFER_LOAD_SQL = _with(*_BASE) + f"""
+, hubs AS (SELECT year, station_name FROM clean GROUP BY year, station_name HAVING count(DISTINCT station_id) >= 2),
+loads AS (SELECT year, station_name, line, day_type, CAST(sum({_ALL_HOURS}) AS BIGINT) AS riders
+          FROM tagged SEMI JOIN hubs USING (year, station_name) GROUP BY ALL)
+SELECT *, riders / nullif(CAST(sum(riders) OVER (PARTITION BY year, station_name, day_type) AS DOUBLE), 0) AS line_share
+FROM loads"""
+
+STATION_DAY_PROFILE_SQL = _with(CLEAN_CTE) + " UNION ALL ".join(
+    f"SELECT station_id, min(station_name), min(line), service_date, '{band}' AS band, CAST(sum({_hsum(*DEFAULT_BANDS[band])}) AS BIGINT) AS riders "
+    "FROM clean GROUP BY station_id, service_date"
+    for band in SUMMARY_BANDS
+)
+
+INCOMPLETE_FILE_LOADS_SQL = """
+WITH loaded AS (SELECT source_file AS file_name, count(*) AS n FROM (SELECT DISTINCT * FROM ridership_hourly) GROUP BY 1),
+both_sides AS (SELECT file_name, expected_rows, coalesce(n, 0) AS n FROM export_row_counts FULL JOIN loaded USING (file_name))
+SELECT file_name,
+       CASE WHEN expected_rows IS NULL THEN 'unlisted' WHEN n = expected_rows THEN 'complete' WHEN n > expected_rows THEN 'surplus'
+            WHEN n = 0 THEN 'missing' ELSE 'partial' END AS status,
+       expected_rows, n AS loaded_rows, expected_rows - n AS missing_rows
+FROM both_sides"""
+
+REEXPORT_REQUESTS_SQL = """
+WITH days AS (
+  SELECT CAST(unnest(generate_series(min(service_date), max(service_date), INTERVAL 1 DAY)) AS DATE) AS d FROM ridership_hourly),
+missing AS (
+  SELECT DISTINCT p.station_id, days.d FROM station_service_periods p JOIN days ON days.d BETWEEN p.active_from AND coalesce(p.active_to, days.d)
+  EXCEPT SELECT station_id, service_date FROM ridership_hourly),
+marked AS (SELECT *, lag(d) OVER w IS DISTINCT FROM d - 1 AS new FROM missing WINDOW w AS (PARTITION BY station_id ORDER BY d)),
+runs AS (SELECT *, sum(CAST(new AS INTEGER)) OVER (PARTITION BY station_id ORDER BY d) AS run FROM marked)
+SELECT station_id, min(d) AS gap_start, max(d) AS gap_end, count(*) AS missing_days FROM runs GROUP BY station_id, run"""
+
+
+def _yearly_riders(name: str, rows: str) -> str:
+    """Cleaned riders per year and station name of the raw rows that ``rows`` picks, ranked."""
+    clean = CLEAN_CTE.replace("clean AS", f"{name}_rows AS").replace("FROM ridership_hourly", f"FROM ridership_hourly WHERE {rows}")
+    return clean + f""",
+{name} AS (SELECT year, station_name, CAST(sum({_ALL_HOURS}) AS BIGINT) AS riders,
+                  CAST(rank() OVER (PARTITION BY year ORDER BY sum({_ALL_HOURS}) DESC) AS INTEGER) AS place
+           FROM {name}_rows GROUP BY year, station_name)"""
+
+
+ANNUAL_FIGURES_RESTATEMENT_SQL = _with(
+    _yearly_riders("closing", "loaded_at < make_timestamptz(year(service_date) + 1, 2, 1, 0, 0, 0, 'UTC')"), _yearly_riders("today", "true")
+) + """
+SELECT year, station_name, coalesce(c.riders, 0) AS closing_riders, coalesce(t.riders, 0) AS current_riders,
+       coalesce(t.riders, 0) - coalesce(c.riders, 0) AS difference, c.place AS closing_rank, t.place AS current_rank
+FROM closing c FULL JOIN today t USING (year, station_name)"""

@@ -11,6 +11,8 @@ RAW_TABLES = (
     "station_coords",
     "export_lines",
     "export_column_maps",
+    "station_service_periods",
+    "export_row_counts",
 )
 
 
@@ -44,5 +46,13 @@ def export_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "export_lines")
 
 
+def station_service_periods(spark: SparkSession, folder: str) -> DataFrame:
+    return read_raw(spark, folder, "station_service_periods")
+
+
+def export_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_raw(spark, folder, "export_row_counts")
+
+
 def export_column_maps(spark: SparkSession, folder: str) -> DataFrame:
     return read_raw(spark, folder, "export_column_maps")

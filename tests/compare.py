@@ -15,6 +15,8 @@ RAW_TABLES = (
     "station_coords",
     "export_lines",
     "export_column_maps",
+    "station_service_periods",
+    "export_row_counts",
 )
 
 

@@ -69,6 +69,11 @@ CASES = {
     "ridership_anomalies": (net.ridership_anomalies, ref.RIDERSHIP_ANOMALIES_SQL),
     "coverage_gaps": (net.coverage_gaps, ref.COVERAGE_GAPS_SQL),
     "station_offday_lift": (net.station_offday_lift, ref.STATION_OFFDAY_LIFT_SQL),
+    "line_transfer_load": (net.line_transfer_load, ref.LINE_TRANSFER_LOAD_SQL),
+    "station_day_profile": (net.station_day_profile, ref.STATION_DAY_PROFILE_SQL),
+    "incomplete_file_loads": (mon.incomplete_file_loads, ref.INCOMPLETE_FILE_LOADS_SQL),
+    "reexport_requests": (mon.reexport_requests, ref.REEXPORT_REQUESTS_SQL),
+    "annual_figures_restatement": (mon.annual_figures_restatement, ref.ANNUAL_FIGURES_RESTATEMENT_SQL),
     "station_rank_movers": (net.station_rank_movers, ref.STATION_RANK_MOVERS_SQL),
 }
 
