@@ -139,20 +139,32 @@ def _ranked(df: DataFrame, partition: list[str], k: int) -> DataFrame:
     return df.withColumn("rank", F.rank().over(w)).filter(F.col("rank") <= F.lit(k))
 
 
+def line_station_peaks(tagged: DataFrame) -> DataFrame:
+    """Off-day afternoon peak volume per year, line and station name."""
+    rows = offday_peak_rows(tagged)
+    return rows.groupBy("year", "line", "station_name").agg(F.sum("peak").cast("bigint").alias("peak_volume"))
+
+
+def rank_lines(volumes: DataFrame, k: int = 3) -> DataFrame:
+    """Lines ranked per year by the sum of their ``peak_volume``, top k with ties."""
+    per_line = volumes.groupBy("year", "line").agg(F.sum("peak_volume").cast("bigint").alias("peak_volume"))
+    return _ranked(per_line, ["year"], k).select("year", "line", "peak_volume", "rank")
+
+
+def rank_line_stations(peaks: DataFrame, k: int = 5) -> DataFrame:
+    """Station names of ``line_station_peaks`` ranked within their year and line, top k with ties."""
+    return _ranked(peaks, ["year", "line"], k).select("year", "line", "station_name", "peak_volume", "rank")
+
+
 def top_offday_lines(tagged: DataFrame, k: int = 3) -> DataFrame:
     """Lines ranked per year by off-day afternoon peak volume, top k with ties."""
-    per_line = offday_peak_rows(tagged).groupBy("year", "line").agg(F.sum("peak").cast("bigint").alias("peak_volume"))
-    return _ranked(per_line, ["year"], k).select("year", "line", "peak_volume", "rank")
+    return rank_lines(offday_peak_rows(tagged).withColumnRenamed("peak", "peak_volume"), k)
 
 
 def top_line_stations(tagged: DataFrame, k: int = 5, line: str | None = None) -> DataFrame:
     """Station names ranked within each (year, line) by off-day afternoon peak
     volume, counting only that line's rows; top k with ties."""
-    rows = offday_peak_rows(tagged)
-    if line is not None:
-        rows = rows.filter(F.col("line") == F.lit(line))
-    per_station = rows.groupBy("year", "line", "station_name").agg(F.sum("peak").cast("bigint").alias("peak_volume"))
-    return _ranked(per_station, ["year", "line"], k).select("year", "line", "station_name", "peak_volume", "rank")
+    return rank_line_stations(line_station_peaks(tagged if line is None else tagged.filter(F.col("line") == F.lit(line))), k)
 
 
 def line_pct_of_leader(top_lines: DataFrame) -> DataFrame:
@@ -168,11 +180,7 @@ def line_pct_of_leader(top_lines: DataFrame) -> DataFrame:
 
 def line_station_offday_share(tagged: DataFrame) -> DataFrame:
     """Each station's share of its line's off-day afternoon peak volume."""
-    per_station = read_twice(
-        offday_peak_rows(tagged)
-        .groupBy("year", "line", "station_name")
-        .agg(F.sum("peak").cast("bigint").alias("peak_volume"))
-    )
+    per_station = read_twice(line_station_peaks(tagged))
     per_line = per_station.groupBy("year", "line").agg(F.sum("peak_volume").cast("bigint").alias("line_volume"))
     return per_station.join(per_line, ["year", "line"]).select(
         "year",
