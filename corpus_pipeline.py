@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from metrolens.llm.language import keep_identified, learn_languages
 from metrolens.llm.mixing import lay_out, source_weights, word_count
 from metrolens.llm.packing import place, token_pieces
-from metrolens.llm.repeats import as_text, remove_repeats
+from metrolens.llm.repeats import remove_repeats
 from metrolens.llm.simhash import keep_first
 from metrolens.session import shared_folder
 from metrolens.sources.tables import read_raw
@@ -34,8 +34,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 200 bytes or more that occur elsewhere; documents with nothing else go."""
-    cut = remove_repeats(docs, length=200).where("size(removed) = 0 or octet_length(kept) > 0")
-    cut = cut.withColumn("text", F.when(F.size("removed") > 0, as_text(F.col("kept"))).otherwise(F.col("text")))
+    cut = remove_repeats(docs, length=200, as_text=True).where("size(removed) = 0 or kept <> ''")
+    cut = cut.withColumn("text", F.when(F.size("removed") > 0, F.col("kept")).otherwise(F.col("text")))
     return cut.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long")).select(*docs.columns)
 
 

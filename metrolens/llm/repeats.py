@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metrolens.functions.joins import broadcast_if_bounded
@@ -187,9 +187,10 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     return alike.union(shared).groupBy("_doc", "_hash").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) -> DataFrame:
     """``docs`` with ``removed``, the spans (start, stop in bytes of the UTF-8 text) that repeated
-    passages of ``length`` bytes cover, merged and in order, and ``kept``, the other bytes.
+    passages of ``length`` bytes cover, merged and in order, and ``kept``, the other bytes; with
+    ``as_text`` as a string, without the rest of a character that a cut went through.
 
     All copies of a passage go, and what counts is the text as it came in. Null and short
     texts lose nothing; a null text counts as empty. Equal rows are copies of each other.
@@ -198,7 +199,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     keyed = docs.select(*columns, F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_doc"), F.hash("text").alias("_hash"))
     found = repeated_spans(keyed.select("_doc", "_hash", "text"), length)
 
-    @F.arrow_udf("removed array<struct<start:long,stop:long>>, kept binary")
+    @F.arrow_udf("removed array<struct<start:long,stop:long>>, kept " + ("string" if as_text else "binary"))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
         for text, own in zip(texts, spans, strict=True):
@@ -211,19 +212,10 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
             for span in merged:
                 kept.append(data[at : span["start"]])
                 at = span["stop"]
-            out.append({"removed": merged, "kept": b"".join([*kept, data[at:]])})
+            rest = b"".join([*kept, data[at:]])
+            out.append({"removed": merged, "kept": rest.decode("utf-8", "ignore") if as_text else rest})
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
-        return pa.array(out, pa.struct([("removed", pa.list_(span)), ("kept", pa.binary())]))
+        return pa.array(out, pa.struct([("removed", pa.list_(span)), ("kept", pa.string() if as_text else pa.binary())]))
 
     cuts = keyed.join(found, ["_doc", "_hash"], "left").withColumn("_cut", cut("text", "spans"))
     return cuts.select(*columns, "_cut.removed", "_cut.kept")
-
-
-def as_text(kept: Column) -> Column:
-    """Bytes as text, without the rest of a character that a cut went through."""
-
-    @F.arrow_udf("string")
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([v.as_py().decode("utf-8", "ignore") for v in values], pa.string())
-
-    return decode(kept)
