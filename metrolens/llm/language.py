@@ -18,15 +18,21 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 BUCKETS = 1 << 13
+#: Bytes of a text counted at once.
+CHUNK = 1 << 17
 #: The model is sent to every task: so many languages of BUCKETS floats at most.
 MAX_LANGUAGES = 1000
 
 
-def trigrams(text: str) -> np.ndarray:
-    """Buckets of the byte trigrams of a lower-cased text with a space on either side."""
-    b = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8).astype(np.uint32)
-    code = (b[:-2] << 16) | (b[1:-1] << 8) | b[2:]
-    return (code * np.uint32(2654435761)) >> np.uint32(32 - 13)
+def trigram_counts(text: str) -> np.ndarray:
+    """How many byte trigrams of a lower-cased text, with a space on either side, are in each bucket."""
+    data = np.frombuffer(f" {text.lower()} ".encode("utf-8", "replace"), np.uint8)
+    counts = np.zeros(BUCKETS, np.int64)
+    for i in range(0, len(data) - 2, CHUNK):
+        b = data[i : i + CHUNK + 2].astype(np.uint32)
+        code = (b[:-2] << 16) | (b[1:-1] << 8) | b[2:]
+        counts += np.bincount((code * np.uint32(2654435761)) >> np.uint32(32 - 13), minlength=BUCKETS)
+    return counts
 
 
 @dataclass(frozen=True)
@@ -58,7 +64,7 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
         for batch in batches:
             for t, name in zip(*batch.columns, strict=True):
                 own = totals.setdefault(name.as_py(), np.zeros(BUCKETS, np.int64))
-                own += np.bincount(trigrams(t.as_py()), minlength=BUCKETS)
+                own += trigram_counts(t.as_py())
         for name, own in totals.items():
             seen = np.flatnonzero(own)
             yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen, pa.int32()), pa.array(own[seen])], ["lang", "bucket", "n"])
@@ -91,7 +97,7 @@ def infer_mixture(text: str, model: LanguageModel, penalty: float = 4.0) -> Mixt
 
     A further language costs ``penalty`` times the log of the number of trigrams.
     Ties go to the language whose name sorts first."""
-    counts = np.bincount(trigrams(text), minlength=BUCKETS)
+    counts = trigram_counts(text)
     seen = np.flatnonzero(counts)
     counts = counts[seen].astype(np.float64)
     log_p = model.log_p[:, seen].astype(np.float64)

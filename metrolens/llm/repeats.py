@@ -23,7 +23,7 @@ from metrolens.llm.suffix_array import common_prefixes, suffix_array
 
 ANCHOR = 64
 #: Bytes of a document looked at together, and of a shard.
-CHUNK, SHARD = 1 << 20, 1 << 19
+CHUNK, SHARD = 1 << 17, 1 << 18
 #: An anchor with more different stretches is compared passage by passage instead.
 CROWD = 4000
 #: Never part of UTF-8: stands between the texts of a shard.

@@ -26,6 +26,8 @@ BITS = 64
 TILE = 50_000
 #: Side of the square of pairs compared at once.
 SQUARE = 2048
+#: Shingles whose hashes are held at once.
+SHINGLES = 1 << 14
 #: Keys of documents without a doc_id start here.
 NO_ID = 1 << 62
 
@@ -41,10 +43,11 @@ def simhash(text: str | None, shingle: int = 3, seed: int = 42) -> int:
     ends = np.cumsum([len(w) + 1 for w in words])
     stops = (ends[shingle - 1 :] - 1).tolist() or [len(line)]
     starts = [0, *ends.tolist()]
-    digest = xxhash.xxh64_digest
-    raw = b"".join([digest(line[a:b], seed) for a, b in zip(starts, stops, strict=False)])
-    bits = np.unpackbits(np.frombuffer(raw, np.uint8).reshape(-1, 8), axis=1)
-    return int.from_bytes(np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(bits)).tobytes(), "big")
+    digest, ones = xxhash.xxh64_digest, np.zeros(BITS, np.int64)
+    for i in range(0, len(stops), SHINGLES):
+        raw = b"".join([digest(line[a:b], seed) for a, b in zip(starts[i : i + SHINGLES], stops[i : i + SHINGLES], strict=False)])
+        ones += np.unpackbits(np.frombuffer(raw, np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    return int.from_bytes(np.packbits(2 * ones > len(stops)).tobytes(), "big")
 
 
 def simhash_of(text: Column, shingle: int = 3, seed: int = 42) -> Column:
