@@ -34,41 +34,44 @@ def band_totals(clean: DataFrame, bands: dict[str, tuple[int, int]] | None = Non
     )
 
 
-def station_band_summary(tagged: DataFrame, bands: dict[str, tuple[int, int]] | None = None) -> DataFrame:
-    """Band sums per (year, station_id, day_type) and direction.
-
-    ``tagged`` is day-type tagged, cleaned ridership. One aggregation with
-    map-side partial sums; a busy station or year never concentrates raw rows
-    in one task.
-    """
+def band_sums(tagged: DataFrame, keys: list[str], bands: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """Riders per ``keys`` in every summary band and direction, summed over the rows."""
     bands = dict(DEFAULT_BANDS if bands is None else bands)
     missing = set(SUMMARY_BANDS) - set(bands)
     if missing:
         raise ValueError(f"bands missing: {sorted(missing)}")
     _check_bands(bands)
-    withbands = tagged.select(
-        "year",
-        "station_id",
-        "station_name",
-        "day_type",
-        "direction",
-        *[band_sum(*bands[b]).alias(b) for b in SUMMARY_BANDS],
-    )
+    withbands = tagged.select(*keys, "direction", *[band_sum(*bands[b]).alias(b) for b in SUMMARY_BANDS])
     sums = [
         F.sum(F.when(F.col("direction") == d, F.col(b)).otherwise(F.lit(0))).cast("bigint").alias(f"{b}_{d}")
         for b in SUMMARY_BANDS
         for d in DIRECTIONS
     ]
-    # The name is a grouping key first, so the bulk aggregation hashes fixed-width
-    # sums (a string minimum would force a sort-based aggregation over every
-    # row); the least name is then taken over the few name variants per group.
-    by_name = withbands.groupBy("year", "station_id", "day_type", "station_name").agg(*sums)
-    return by_name.groupBy("year", "station_id", "day_type").agg(
+    return withbands.groupBy(*keys).agg(*sums)
+
+
+def merge_spellings(sums: DataFrame) -> DataFrame:
+    """One row per (year, station_id, day_type) from sums by a finer key: the least name
+    stands for all spellings."""
+    return sums.groupBy("year", "station_id", "day_type").agg(
         F.min("station_name").alias("station_name"),
         *[F.sum(c).cast("bigint").alias(c) for c in SUMMARY_COLUMNS],
     ).select("year", "station_id", "station_name", "day_type", *SUMMARY_COLUMNS)
 
 
+def station_band_summary(tagged: DataFrame, bands: dict[str, tuple[int, int]] | None = None) -> DataFrame:
+    """Band sums per (year, station_id, day_type) and direction.
+
+    ``tagged`` is day-type tagged, cleaned ridership. One aggregation with
+    map-side partial sums; a busy station or year never concentrates raw rows
+    in one task.
+    """
+    # The name is a grouping key first, so the bulk aggregation hashes fixed-width
+    # sums (a string minimum would force a sort-based aggregation over every
+    # row); the least name is then taken over the few name variants per group.
+    return merge_spellings(band_sums(tagged, ["year", "station_id", "day_type", "station_name"], bands))
+
+
 def name_band_summary(station_bands: DataFrame) -> DataFrame:
     """Merge station numbers sharing a trimmed name (interchanges) per year and day type."""
     return station_bands.groupBy("year", "station_name", "day_type").agg(

@@ -43,9 +43,9 @@ def day_type_counts(calendar: DataFrame) -> DataFrame:
     return calendar.groupBy("year", "day_type").agg(F.count(F.lit(1)).cast("bigint").alias("days"))
 
 
-def line_category_mix(station_bands: DataFrame, clean: DataFrame, categories: DataFrame) -> DataFrame:
-    """Stations per (year, line, category); a station's line is its least trimmed line."""
-    lines = clean.select("station_id", "line").distinct().groupBy("station_id").agg(F.min("line").alias("line"))
+def line_category_mix(station_bands: DataFrame, station_lines: DataFrame, categories: DataFrame) -> DataFrame:
+    """Stations per (year, line, category); a station's line is the least in ``station_lines``."""
+    lines = station_lines.select("station_id", "line").distinct().groupBy("station_id").agg(F.min("line").alias("line"))
     stations = station_bands.select("year", "station_id", "station_name").distinct()
     return (
         stations.join(lines, "station_id")
@@ -359,17 +359,29 @@ def coverage_gaps(clean: DataFrame, calendar: DataFrame) -> DataFrame:
     by dates, so they stay as small as the calendar.
     """
     cal = calendar.select("service_date", F.year("service_date").alias("_cy"))
-    # Station, year and date of every cleaned row: read three times below.
-    clean = read_twice(clean.select("station_id", "year", "service_date").distinct())
+    # One row per station and year of service, read three times below. The stated years
+    # of a day's rows may differ from the date's.
+    listed = broadcast_if_bounded(calendar.select("service_date", F.lit(True).alias("_listed")))
+    years = read_twice(
+        clean.groupBy("station_id", "service_date")
+        .agg(F.collect_set("year").alias("_stated"))
+        .join(listed, "service_date", "left")
+        .groupBy("station_id", F.year("service_date").alias("_cy"))
+        .agg(
+            F.min("service_date").alias("_first"),
+            F.count("_listed").alias("_seen"),
+            F.array_distinct(F.flatten(F.collect_set("_stated"))).alias("_stated"),
+        )
+    )
     per_year = cal.groupBy("_cy").agg(F.count(F.lit(1)).alias("_year_days"))
-    first = clean.groupBy("station_id").agg(F.min("service_date").alias("_first"))
+    first = years.groupBy("station_id").agg(F.min("_first").alias("_first"))
     firsts = first.select("_first").distinct()
     from_first = (
         firsts.join(broadcast_if_bounded(cal), (F.year(F.col("_first")) == F.col("_cy")) & (F.col("service_date") >= F.col("_first")))
         .groupBy("_first")
         .agg(F.count(F.lit(1)).alias("_from_first"))
     )
-    groups = clean.select("station_id", "year").distinct().join(first, "station_id")
+    groups = years.select("station_id", F.explode("_stated").alias("year")).distinct().join(first, "station_id")
     expected = (
         groups.join(broadcast_if_bounded(per_year), F.col("year") == F.col("_cy"), "left")
         .join(from_first, "_first", "left")
@@ -383,13 +395,7 @@ def coverage_gaps(clean: DataFrame, calendar: DataFrame) -> DataFrame:
             .alias("expected_days"),
         )
     )
-    seen = (
-        clean.select("station_id", "service_date")
-        .distinct()
-        .join(broadcast_if_bounded(cal), "service_date")
-        .groupBy("station_id", F.col("_cy").alias("year"))
-        .agg(F.count(F.lit(1)).alias("_seen"))
-    )
+    seen = years.select("station_id", F.col("_cy").alias("year"), "_seen")
     return expected.join(seen, ["station_id", "year"], "left").select(
         "station_id",
         "year",

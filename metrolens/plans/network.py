@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metrolens.operators import approx, bands, classify, forecast, network
+from metrolens.functions.joins import broadcast_if_bounded
 from metrolens.functions.reuse import read_twice
 from metrolens.plans import inputs
 from metrolens.sources import tables
@@ -19,11 +20,13 @@ def day_type_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_category_mix(spark: SparkSession, folder: str) -> DataFrame:
-    # The cleaned rows feed both the summaries and the station lines.
-    clean = read_twice(inputs.cleaned(spark, folder))
-    sbs = inputs.station_bands(spark, folder, clean=clean)
-    nbs = inputs.name_bands(spark, folder, clean=clean)
-    return network.line_category_mix(sbs, clean, classify.station_category(nbs))
+    # One pass over the ridership rows gives the summaries and the stations' lines. Days
+    # that the calendar lacks count for the lines only.
+    days = broadcast_if_bounded(inputs.calendar(spark, folder).select("service_date", "day_type"))
+    tagged = inputs.cleaned(spark, folder).join(days, "service_date", "left")
+    sums = read_twice(bands.band_sums(tagged, ["year", "station_id", "day_type", "station_name", "line"]))
+    stations = bands.merge_spellings(sums.filter("day_type is not null"))
+    return network.line_category_mix(stations, sums, classify.station_category(bands.name_band_summary(stations)))
 
 
 def interchange_stations(spark: SparkSession, folder: str) -> DataFrame:

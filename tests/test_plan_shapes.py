@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from metrolens.operators import network as network_operators
 from metrolens.plans import dashboard, inputs, monitoring, network
 from tests.conftest import data_root
 
@@ -52,3 +53,20 @@ def test_no_python_evaluation(spark, folder, build):
     p = plan(build(spark, folder))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in p
+
+
+def test_stored_steps_grow_with_stations_not_days(spark, folder, monkeypatch):
+    stored, keep = [], network.read_twice
+
+    def recorded(df):
+        stored.append(keep(df))
+        return stored[-1]
+
+    for module in (network, network_operators):
+        monkeypatch.setattr(module, "read_twice", recorded)
+    network.coverage_gaps(spark, folder)
+    network.line_category_mix(spark, folder)
+    gaps, mix = stored
+    years = inputs.cleaned(spark, folder).selectExpr("station_id", "year(service_date)").distinct()
+    assert gaps.count() == years.count()
+    assert "service_date" not in mix.columns
