@@ -48,9 +48,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the tokens into sequences of 1024, with the vocabulary in the folder TOKENIZER_DIR."""
+    """Pack the tokens into sequences of 1024, with the vocabulary in the folder TOKENIZER_DIR.
+
+    Each piece carries its token ids, so the result is all that training reads."""
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return place(token_pieces(docs, ranks_file, capacity=1024, end_id=2), capacity=1024)
+    return place(token_pieces(docs, ranks_file, capacity=1024, end_id=2, with_ids=True), capacity=1024)
 
 
 STAGES = [

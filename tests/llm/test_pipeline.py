@@ -1,6 +1,9 @@
 """The pipeline's stages on made-up documents."""
 
 import random
+import zlib
+
+import numpy as np
 
 from corpus_pipeline import STAGES
 from tests.llm.rows import ODD, documents, words
@@ -27,6 +30,7 @@ def test_stages_keep_columns_and_clean_documents(spark):
         if name == "repeated_passages":
             assert not any(passage in r["text"] for r in rows) and all(r["n_chars"] == len(r["text"]) for r in rows)
     assert {r["doc_id"] for r in rows} >= set(range(30))
+    assert all(len(r["ids"]) == r["length"] and zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
     assert docs.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
 
 
