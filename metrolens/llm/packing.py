@@ -10,6 +10,7 @@ length goes, and the pieces are numbered and placed by Spark.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,14 +27,36 @@ from metrolens.functions.reuse import read_twice
 #: Splits text into words before the byte pairs are merged.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+#: The look-ahead in WORDS fails on about a million white-space characters in a row, so
+#: runs of so many are split off beforehand.
+LONG_RUN = 1 << 17
+#: White space as WORDS has it; Python's own also counts four control characters.
+_SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 #: About so many pieces are numbered in one task.
 SLICE_ROWS = 50_000
 
 
-@lru_cache(maxsize=1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+@lru_cache(maxsize=2)
+def _encoding(ranks: bytes, words: str = WORDS) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("packing", pat_str=WORDS, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+    return tiktoken.Encoding("packing", pat_str=words, mergeable_ranks=table, special_tokens={END_OF_TEXT: len(table)})
+
+
+def token_ids(text: str | None, ranks: bytes) -> list[int]:
+    """The tokens of a text, by the vocabulary file's content ``ranks``. Null counts as empty."""
+    text, ids, done = text or "", [], 0
+    encoding = _encoding(ranks)
+    for run in _SPACES.finditer(text) if len(text) >= LONG_RUN else ():
+        start, stop = run.span()
+        if stop - start < LONG_RUN:
+            continue
+        # As WORDS has it, the last one belongs to what follows, unless the text ends there.
+        if stop < len(text) and not text.startswith(END_OF_TEXT, stop):
+            stop -= 1
+        ids += encoding.encode(text[done:start], allowed_special="all")
+        ids += _encoding(ranks, r"\s+").encode(text[start:stop])
+        done = stop
+    return ids + encoding.encode(text[done:], allowed_special="all")
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
@@ -48,11 +71,10 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, w
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
         for batch in batches:
             rows, ids = [], []
             for doc_id, text in zip(*batch.columns, strict=True):
-                own = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+                own = np.array([*token_ids(text.as_py(), ranks.value), end_id], "<u4")
                 first = len(own) % capacity or capacity
                 for piece, stop in enumerate(range(min(first, len(own)), len(own) + 1, capacity)):
                     part = own[max(0, stop - (capacity if piece else first)) : stop]

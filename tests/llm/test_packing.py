@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from metrolens.llm import packing
-from metrolens.llm.packing import place, plan_packing, token_pieces
+from metrolens.llm.packing import place, plan_packing, token_ids, token_pieces
 from tests.llm.rows import ODD, documents, words
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -43,6 +43,21 @@ def test_sequences_hold_every_token_once(spark, capacity):
         assert sum(n for _, n in own) <= capacity
 
 
+def test_long_white_space_is_split_as_the_pattern_does(spark, monkeypatch):
+    plain = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    long = ["a" + " " * 1_200_000 + "b", "\n" * 1_200_000]
+    for text, row in zip(long, token_pieces(documents(spark, long), RANKS, 1 << 21, 2, with_ids=True).orderBy("doc_id").collect(), strict=True):
+        assert row["ids"] == [*plain.encode(text, add_special_tokens=False).ids, 2]
+    with open(RANKS, "rb") as f:
+        ranks = f.read()
+    monkeypatch.setattr(packing, "LONG_RUN", 2)
+    rng = random.Random(5)
+    parts = [" ", " ", "  ", "\n", "\t", "\r\n", "\xa0", "\u3000", "\x85", "\x1c", "\x1f", "a", "é", "7", ".", "'s", "漢", "<|endoftext|>"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(1, 12)))
+        assert token_ids(text, ranks) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_repeated_rows_and_null_ids_are_packed_each(spark):
     rows = packed(documents(spark, ["a b", "a b", "c", None], ids=[1, 1, None, None]), 8).collect()
     assert len(rows) == 4 and len({(r["sequence_id"], r["offset"]) for r in rows}) == 4
