@@ -7,15 +7,15 @@ columns. ``run`` applies them one after another and stores each step's result.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from metrolens.functions.reuse import read_twice
 from metrolens.llm.language import keep_identified, learn_languages
-from metrolens.llm.mixing import lay_out, source_weights, word_count
-from metrolens.llm.packing import place, token_pieces
+from metrolens.llm.mixing import lay_out, source_weights
+from metrolens.llm.packing import default_vocabulary, place, token_count, token_pieces
 from metrolens.llm.repeats import remove_repeats
 from metrolens.llm.simhash import keep_first
 from metrolens.session import shared_folder
@@ -40,10 +40,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Even the sources out by repeating small ones, none more than twice, in stream order."""
-    tokens = word_count(F.col("text"))
-    counted = docs.select("source", tokens.alias("tokens"))
-    stream = lay_out(docs, source_weights(counted, F.col("tokens"), repetitions=2.0), tokens)
+    """Even the sources out by repeating small ones, none more than twice, in stream order.
+
+    Sizes are in tokens of the vocabulary that packing uses."""
+    counted = read_twice(docs.withColumn("_count", token_count(docs["text"], default_vocabulary(), spark)))
+    stream = lay_out(counted, source_weights(counted, F.col("_count"), repetitions=2.0), F.col("_count"))
     return stream.repartitionByRange("block", "place").sortWithinPartitions("block", "place").select(*docs.columns)
 
 
@@ -51,8 +52,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Pack the tokens into sequences of 1024, with the vocabulary in the folder TOKENIZER_DIR.
 
     Each piece carries its token ids, so the result is all that training reads."""
-    ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return place(token_pieces(docs, ranks_file, capacity=1024, end_id=2, with_ids=True), capacity=1024)
+    return place(token_pieces(docs, default_vocabulary(), capacity=1024, end_id=2, with_ids=True), capacity=1024)
 
 
 STAGES = [

@@ -34,7 +34,8 @@ class Mix:
 
 
 def word_count(text: Column) -> Column:
-    """Words between spaces, the measure of tokens here. A null or empty text counts as one."""
+    """Words between spaces, a quick measure for languages that write them: a text without
+    spaces counts as one. ``packing.token_count`` gives the tokens of any text."""
     return F.size(F.split(F.coalesce(text, F.lit("")), " ")).cast("long")
 
 

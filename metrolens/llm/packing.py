@@ -10,6 +10,7 @@ length goes, and the pieces are numbered and placed by Spark.
 from __future__ import annotations
 
 import base64
+import os
 import re
 import zlib
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metrolens.functions.reuse import read_twice
@@ -36,6 +37,11 @@ _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 SLICE_ROWS = 50_000
 
 
+def default_vocabulary() -> str:
+    """byte_bpe_50k.tiktoken in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes, words: str = WORDS) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
@@ -59,6 +65,18 @@ def token_ids(text: str | None, ranks: bytes) -> list[int]:
     return ids + encoding.encode(text[done:], allowed_special="all")
 
 
+def token_count(text: Column, ranks_file: str, spark: SparkSession) -> Column:
+    """How many tokens a text takes in the sequences, its end included: 1 for a null or empty one."""
+    with open(ranks_file, "rb") as f:
+        ranks = spark.sparkContext.broadcast(f.read())
+
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array((len(token_ids(t.as_py(), ranks.value)) + 1 for t in texts), pa.int64())
+
+    return count(text)
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """The tokens of each document of ``docs`` (doc_id, text) and ``end_id``, in pieces of at
     most ``capacity`` tokens, of which only a document's first is shorter.

@@ -5,16 +5,15 @@ page, query or piece as its docstring says."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from metrolens.functions.reuse import read_twice
 from metrolens.llm import fingerprints as fp
 from metrolens.llm.language import language_of, learn_languages
-from metrolens.llm.mixing import lay_out, source_weights, word_count
+from metrolens.llm.mixing import lay_out, source_weights
 from metrolens.llm.neighbours import in_order
-from metrolens.llm.packing import place, token_pieces
+from metrolens.llm.packing import default_vocabulary, place, token_count, token_pieces
 from metrolens.llm.quality import grade_documents, learn_quality
 from metrolens.llm.repeats import remove_repeats
 from metrolens.llm.simhash import near_duplicates
@@ -94,14 +93,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("m.lang").alias("lang_pred"), "m.score", "m.langs", "m.shares")
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
     """Lay all documents out as one training stream with evened-out sources.
 
-    Small sources are repeated, none more than twice. Returns a row for each time that a
+    Small sources, by the tokens of the vocabulary ``ranks_file`` (as in packed_sequences),
+    are repeated, none more than twice. Returns a row for each time that a
     document occurs: doc_id, source, epoch, block and place, the order within a block."""
     docs = read_raw(spark, folder, "documents").select("doc_id", "source", "text")
-    tokens = word_count(F.col("text"))
-    counted = docs.select("doc_id", "source", tokens.alias("tokens"))
+    counted = read_twice(docs.select("doc_id", "source", token_count(docs["text"], ranks_file or default_vocabulary(), spark).alias("tokens")))
     return lay_out(counted, source_weights(counted, F.col("tokens")), F.col("tokens"))
 
 
@@ -138,5 +137,4 @@ def packed_sequences(spark: SparkSession, folder: str, ranks_file: str | None =
 
     ``ranks_file`` is a byte pair vocabulary; by default byte_bpe_50k.tiktoken in the folder
     that TOKENIZER_DIR names. Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset."""
-    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return place(token_pieces(read_raw(spark, folder, "documents"), ranks_file, capacity=1024, end_id=2), capacity=1024)
+    return place(token_pieces(read_raw(spark, folder, "documents"), ranks_file or default_vocabulary(), capacity=1024, end_id=2), capacity=1024)

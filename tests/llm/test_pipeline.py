@@ -5,7 +5,8 @@ import zlib
 
 import numpy as np
 
-from corpus_pipeline import STAGES
+from corpus_pipeline import STAGES, mix_sources
+from metrolens.llm.queries import source_mix
 from tests.llm.rows import ODD, documents, words
 
 
@@ -34,6 +35,16 @@ def test_stages_keep_columns_and_clean_documents(spark):
     assert docs.groupBy("sequence_id").sum("length").where("`sum(length)` > 1024").count() == 0
 
 
+def test_sources_without_spaces_count_by_their_tokens(spark, scratch_dir):
+    rng = random.Random(2)
+    unspaced = ["".join(rng.choices("漢字仮名交文章車駅", k=2000)) for _ in range(20)]
+    docs = documents(spark, unspaced + [words(rng, 50) for _ in range(20)], sources=["unspaced"] * 20 + ["spaced"] * 20)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    for stream in (mix_sources(spark, docs, ""), source_mix(spark, scratch_dir)):
+        times = {r["source"]: r["count"] for r in stream.groupBy("source").count().collect()}
+        assert times == {"unspaced": 20, "spaced": 40}
+
+
 def test_empty_table(spark):
     for _, stage in STAGES:
         assert stage(spark, documents(spark, []), "").count() == 0
