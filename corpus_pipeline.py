@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from metrolens.functions.reuse import read_twice
 from metrolens.llm.language import keep_identified, learn_languages
 from metrolens.llm.mixing import lay_out, source_weights
-from metrolens.llm.packing import default_vocabulary, place, token_count, token_pieces
+from metrolens.llm.packing import default_vocabulary, inflated, place, token_count, token_pieces
 from metrolens.llm.repeats import remove_repeats
 from metrolens.llm.simhash import keep_first
 from metrolens.session import shared_folder
@@ -52,7 +52,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Pack the tokens into sequences of 1024, with the vocabulary in the folder TOKENIZER_DIR.
 
     Each piece carries its token ids, so the result is all that training reads."""
-    return place(token_pieces(docs, default_vocabulary(), capacity=1024, end_id=2, with_ids=True), capacity=1024)
+    pieces = token_pieces(docs, default_vocabulary(), capacity=1024, end_id=2, with_ids=True, deflated=True)
+    return inflated(place(pieces, capacity=1024))
 
 
 STAGES = [

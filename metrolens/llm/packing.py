@@ -22,6 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from metrolens.functions.reuse import read_twice
 
@@ -77,12 +78,13 @@ def token_count(text: Column, ranks_file: str, spark: SparkSession) -> Column:
     return count(text)
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, with_ids: bool = False, deflated: bool = False) -> DataFrame:
     """The tokens of each document of ``docs`` (doc_id, text) and ``end_id``, in pieces of at
     most ``capacity`` tokens, of which only a document's first is shorter.
 
     Returns doc_id, piece (from 0), start (tokens before it), length, ids_crc32 (of the ids
-    as little-endian 32-bit numbers) and, with ``with_ids``, ids. ``ranks_file`` lists a byte
+    as little-endian 32-bit numbers) and, with ``with_ids``, ids: numbers or, if
+    ``deflated``, bytes for ``inflated``, which take less disk on the way. ``ranks_file`` lists a byte
     pair vocabulary, a base64 token and its id a line; it is read once, on the driver. A
     null text counts as empty, which leaves the end alone."""
     with open(ranks_file, "rb") as f:
@@ -98,14 +100,29 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, w
                     part = own[max(0, stop - (capacity if piece else first)) : stop]
                     rows.append((doc_id.as_py(), piece, stop - len(part), len(part), zlib.crc32(part.tobytes())))
                     if with_ids:
-                        ids.append(part.astype(np.int32))
+                        ids.append(zlib.compress(part.tobytes(), 1) if deflated else part.astype(np.int32))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)] if rows else []
             if rows:
                 names = ["doc_id", "piece", "start", "length", "ids_crc32"]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.list_(pa.int32()))] if with_ids else columns, [*names, "ids"] if with_ids else names)
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary() if deflated else pa.list_(pa.int32()))] if with_ids else columns, [*names, "ids"] if with_ids else names)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids)
+    return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids binary" if deflated else ", ids array<int>") * with_ids)
+
+
+def inflated(pieces: DataFrame) -> DataFrame:
+    """``pieces`` with the bytes in ``ids`` turned back into numbers; all else stays."""
+    at = pieces.columns.index("ids")
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(0, len(batch), 1000):
+                part = batch.slice(i, 1000)
+                ids = pa.array([np.frombuffer(zlib.decompress(x.as_py()), "<i4") for x in part.column(at)], pa.list_(pa.int32()))
+                yield part.set_column(at, "ids", ids)
+
+    kinds = [StructField("ids", ArrayType(IntegerType())) if f.name == "ids" else f for f in pieces.schema]
+    return pieces.mapInArrow(expand, StructType(kinds))
 
 
 class Run(NamedTuple):
