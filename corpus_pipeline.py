@@ -51,9 +51,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the tokens into sequences of 1024, with the vocabulary in the folder TOKENIZER_DIR.
 
-    Each piece carries its token ids, so the result is all that training reads."""
+    Each piece carries its token ids, so the result is all that training reads. Sequences are
+    numbered in a random order, so every stretch of them has about the mix of the whole."""
     pieces = token_pieces(docs, default_vocabulary(), capacity=1024, end_id=2, with_ids=True, deflated=True)
-    return inflated(place(pieces, capacity=1024))
+    return inflated(place(pieces, capacity=1024, seed=0))
 
 
 STAGES = [

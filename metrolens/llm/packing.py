@@ -176,15 +176,38 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[Run]:
     return sorted(runs)
 
 
-def place(pieces: DataFrame, capacity: int) -> DataFrame:
+def shuffled(numbers: np.ndarray, n: int, seed: int) -> np.ndarray:
+    """Where each of ``numbers``, from 0 to ``n`` - 1, comes in a random order of all ``n``.
+
+    A Feistel network permutes the numbers of an even count of bits; one that leaves the
+    range goes through it again. So no list of all ``n`` is needed."""
+    half = np.uint64(max(1, (n.bit_length() + 1) // 2))
+    mask = (np.uint64(1) << half) - np.uint64(1)
+    out, left_out = numbers.astype(np.uint64), np.ones(len(numbers), bool)
+    while left_out.any():
+        a, b = out[left_out] >> half, out[left_out] & mask
+        for key in np.random.default_rng(seed).integers(1 << 63, size=6, dtype=np.uint64):
+            mixed = (b ^ key) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+            a, b = b, a ^ ((mixed >> np.uint64(32)) & mask)
+        out[left_out] = (a << half) | b
+        left_out = out >= n
+    return out.astype(np.int64)
+
+
+def place(pieces: DataFrame, capacity: int, seed: int | None = None) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; their ``length`` is 1 to ``capacity``.
 
-    The pieces of a sequence fill it from offset 0 without gaps. Only the number of pieces
+    The pieces of a sequence fill it from offset 0 without gaps. Sequences are numbered from
+    those with the longest pieces down or, with a ``seed``, in a random order. Only the number of pieces
     of each length reaches the driver. All columns of ``pieces`` stay; repeated rows are
     separate pieces."""
     pieces = read_twice(pieces)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = np.array(plan_packing(counts, capacity), np.int64).reshape(-1, len(Run._fields))
+    # A run ends where the next of its length begins.
+    ends = [b[1] if a[0] == b[0] else counts[a[0]] for a, b in zip(runs.tolist(), [*runs[1:].tolist(), [0, 0]], strict=False)]
+    sequences = max((r[2] + (end - r[1] - 1) // r[3] + 1 for r, end in zip(runs.tolist(), ends, strict=True)), default=0)
     shared = pieces.sparkSession.sparkContext.broadcast(runs)
     slices = sum(counts.values()) // SLICE_ROWS + 1
     rows = pieces.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
@@ -200,7 +223,10 @@ def place(pieces: DataFrame, capacity: int) -> DataFrame:
         # Runs are in order of length and first piece.
         run = table[np.searchsorted((table[:, 0] << 44) + table[:, 1], (length << 44) + number, side="right") - 1]
         at, each = number - run[:, 1], run[:, 3]
-        return pa.StructArray.from_arrays([pa.array(run[:, 2] + at // each), pa.array(run[:, 4] + at % each * length)], ["sequence_id", "offset"])
+        sequence = run[:, 2] + at // each
+        if seed is not None:
+            sequence = shuffled(sequence, sequences, seed)
+        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(run[:, 4] + at % each * length)], ["sequence_id", "offset"])
 
     placed = rows.withColumn("_to", where(F.col("length"), F.col("_start") + F.col("_at")))
     return placed.select(*pieces.columns, "_to.sequence_id", "_to.offset")

@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from metrolens.llm import packing
-from metrolens.llm.packing import place, plan_packing, token_ids, token_pieces
+from metrolens.llm.packing import place, plan_packing, shuffled, token_ids, token_pieces
 from tests.llm.rows import ODD, documents, words
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -69,6 +69,19 @@ def test_pieces_numbered_in_slices(spark, monkeypatch):
     assert len({(r["sequence_id"], r["offset"]) for r in rows}) == 150
 
 
+def test_a_seed_mixes_long_and_short_pieces(spark):
+    for n in (1, 2, 3, 16, 1000, 4097):
+        order = shuffled(np.arange(n), n, 3)
+        assert sorted(order) == list(range(n)) and (n < 16 or list(order) != list(range(n)))
+    pieces = token_pieces(documents(spark, ["a " * 14] * 200 + ["b"] * 1600), RANKS, 16, 2)
+    plain, mixed = ({(r["doc_id"], r["piece"]): r for r in place(pieces, 16, seed=s).collect()} for s in (None, 0))
+    assert {r["sequence_id"] for r in plain.values()} == {r["sequence_id"] for r in mixed.values()}
+    assert len({(r["sequence_id"], r["offset"]) for r in mixed.values()}) == len(mixed)
+    last = max(r["sequence_id"] for r in mixed.values())
+    early = sum(r["sequence_id"] <= last / 2 for r in mixed.values() if r["length"] > 8)
+    assert 0.35 < early / sum(r["length"] > 8 for r in mixed.values()) < 0.65
+
+
 def test_empty_table(spark):
     assert packed(documents(spark, []), 8).count() == 0
 
