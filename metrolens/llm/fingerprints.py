@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MODULUS_BITS = 16
+#: Wide enough that the word lanes of no single text wrap, which would spoil their cosine.
+MODULUS_BITS = 32
 #: 4 hashes of 64 bits give 16 lanes; 2 hashes of 63 bits give 126.
 EXACT_HASHES, EXACT_LANES, WORD_HASHES, WORD_LANES = 4, 16, 2, 126
 LANES = EXACT_LANES + WORD_LANES
@@ -51,7 +52,7 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     sums = [F.sum(F.shiftrightunsigned(f"_h{k}", i).bitwiseAND(F.lit(mask))).alias(f"_s{k}_{i}") for k in range(WORD_HASHES) for i in range(_SLOT)]
     parts = hashed.groupBy(*keys, "_line", "_part", *exact).agg(F.count("*").alias("_n"), *sums)
 
-    whole = [F.when(F.col("_part") == 0, _modulo(F.shiftrightunsigned(c, 16 * j))).otherwise(0) for c in exact for j in range(4)]
+    whole = [F.when(F.col("_part") == 0, F.shiftrightunsigned(c, 16 * j).bitwiseAND(F.lit(0xFFFF))).otherwise(0) for c in exact for j in range(4)]
     one = (1 << _SLOT) - 1
     signed = [
         2 * F.shiftrightunsigned(f"_s{k}_{i}", _SLOT * s).bitwiseAND(F.lit(one)) - F.col("_n")
@@ -85,5 +86,5 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def as_text(fingerprint: Column) -> Column:
-    """Four lowercase hex digits a lane."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 4, "0")), ""))
+    """Eight lowercase hex digits a lane."""
+    return F.lower(F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), MODULUS_BITS // 4, "0")), ""))

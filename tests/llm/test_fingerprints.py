@@ -45,6 +45,13 @@ def test_likeness_follows_the_shared_text(spark):
     assert same == 1 and other < 0.3 and 0.25 < half < 0.75
 
 
+def test_likeness_of_long_repetitive_texts(spark):
+    line = words(random.Random(5), 10) + "\n"
+    found = prints(spark, [line * 50_000, line * 25_000])
+    row = spark.createDataFrame([(found[0], found[1])], "whole array<long>, half array<long>")
+    assert row.select(fp.likeness(F.col("whole"), F.col("half"))).first()[0] > 0.99
+
+
 def test_each_row_meets_the_next(spark):
     rng = random.Random(4)
     for n in (0, 1, 2, 500):
