@@ -19,6 +19,7 @@ from metrolens.llm.repeats import remove_repeats
 from metrolens.llm.simhash import near_duplicates
 from metrolens.llm.topk import scaled, top_k
 from metrolens.llm.toxicity import learn_toxicity, toxicity_score
+from metrolens.llm.whitening import stepped, whiten
 from metrolens.sources.tables import read_raw
 
 
@@ -138,3 +139,13 @@ def packed_sequences(spark: SparkSession, folder: str, ranks_file: str | None =
     ``ranks_file`` is a byte pair vocabulary; by default byte_bpe_50k.tiktoken in the folder
     that TOKENIZER_DIR names. Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset."""
     return place(token_pieces(read_raw(spark, folder, "documents"), ranks_file or default_vocabulary(), capacity=1024, end_id=2), capacity=1024)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Whiten all embeddings along the 32 directions in which they vary most.
+
+    Entries are taken as whole 64ths plus a million. Returns a row for each vector and
+    direction: vec_id, component (from 1), n, deviation, whitened, explained and identity_error."""
+    rows = whiten(stepped(read_raw(spark, folder, "embeddings"), "vec_id", "embedding", 64, 1_000_000), 32)
+    each = rows.select("id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
+    return each.select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
