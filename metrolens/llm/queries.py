@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from metrolens.functions.reuse import read_twice
 from metrolens.llm import fingerprints as fp
+from metrolens.llm import phrases
 from metrolens.llm.language import language_of, learn_languages
 from metrolens.llm.mixing import lay_out, source_weights
 from metrolens.llm.neighbours import in_order
@@ -149,3 +150,10 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
     rows = whiten(stepped(read_raw(spark, folder, "embeddings"), "vec_id", "embedding", 64, 1_000_000), 32)
     each = rows.select("id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c"))
     return each.select(F.col("id").alias("vec_id"), (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 best collocations of two to four words in the documents of each language.
+
+    Returns lang, rank, phrase, a (its count), l and r (those of its parts), n (all words) and score."""
+    return phrases.collocations(read_raw(spark, folder, "documents"))
