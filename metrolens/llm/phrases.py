@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,9 +22,9 @@ from metrolens.functions.reuse import read_twice
 #: Words of the longest phrase.
 LONGEST = 4
 #: Bytes of text split at once.
-CHUNK = 1 << 22
+CHUNK = 1 << 23
 #: Positions routed together, and those held at once; a larger route is counted in parts.
-ROUTE, HELD = 1 << 19, 1 << 21
+ROUTE, HELD = 1 << 20, 1 << 21
 #: Two or three leading words found at one in so many positions are spread by one word more.
 SHARE = 1000
 UNKNOWN = "und"
@@ -52,7 +53,10 @@ def follow(words: np.ndarray, piece: np.ndarray) -> np.ndarray:
 
 def collapse(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Equal ``rows`` once, in order, with the sum of their ``counts``."""
-    order = np.lexsort(rows.T[::-1])
+    columns = rows.T.astype(np.int64)
+    # Two columns make one key, which halves the sorting.
+    pairs = [columns[k] << 32 | columns[k + 1] for k in range(0, len(columns) - 1, 2)]
+    order = np.lexsort([*columns[2 * len(pairs) :], *pairs[::-1]])
     rows = rows[order]
     new = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)])
     return rows[new], np.add.reduceat(counts[order], new) if len(new) else counts[:0]
@@ -188,10 +192,8 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
                     used, numbers = np.unique(rows[own], return_inverse=True)
                     has_end = int(used[0] == 0)
                     numbers = np.column_stack([numbers.reshape(-1, LONGEST) + 1 - has_end, counts[own]]).astype(np.int32)
-                    part = words.take(pa.array(used[has_end:] - 1))
-                    yield pa.RecordBatch.from_pylist([{"route": int(to[own[0]]), "lang": lang, "words": part.to_pylist(), "numbers": numbers.T.tobytes()}], schema)
-
-    schema = pa.schema([("route", pa.int64()), ("lang", pa.string()), ("words", pa.list_(pa.binary())), ("numbers", pa.binary())])
+                    part = b"\n".join(words.take(pa.array(used[has_end:] - 1)).to_pylist())
+                    yield pa.RecordBatch.from_pylist([{"route": int(to[own[0]]), "lang": lang, "words": zstandard.compress(part, 1), "numbers": zstandard.compress(numbers.T.tobytes(), 1)}])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def answer(lang: str, held: list, whole: int) -> pa.RecordBatch:
@@ -217,13 +219,14 @@ def phrase_counts(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
                     held, size = [], 0
                 if new != key:
                     key, parted = new, False
-                numbers = np.frombuffer(batch.column(3)[i].as_buffer(), np.int32).reshape(LONGEST + 1, -1)
-                held.append((batch.column(2)[i].values, numbers))
+                words, numbers = (zstandard.decompress(batch.column(c)[i].as_py()) for c in (2, 3))
+                numbers = np.frombuffer(numbers, np.int32).reshape(LONGEST + 1, -1)
+                held.append((split_words(words)[0], numbers))
                 size += numbers.shape[1]
         if held:
             yield answer(key[1], held, LONGEST + 1 if parted else key[0] % (LONGEST + 1))
 
-    routed = texts.mapInArrow(route, "route long, lang string, words array<binary>, numbers binary")
+    routed = texts.mapInArrow(route, "route long, lang string, words binary, numbers binary")
     routed = routed.repartition("route", "lang").sortWithinPartitions("route", "lang")
     return routed.mapInArrow(count, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
 
