@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from metrolens.operators.targeting import mean_category_shares
 from metrolens.plans import dashboard, inputs, jobs, streams
 from metrolens.session import work_path
+from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import data_root
 
 
@@ -60,6 +61,20 @@ def test_incremental_refresh_after_a_stopped_build_makes_all_tables(spark, folde
     assert years(spark.read.parquet(f"{root}/station_profiles")) == years(spark.read.parquet(f"{root}/name_band_summary"))
 
 
+def test_incremental_refresh_empties_years_without_rows(spark, folder):
+    root = work_path(spark, folder, "dashboard")
+    jobs.build_dashboard_tables(spark, folder, inputs.cleaned(spark, folder), root)
+    assert 2021 in jobs.stored_years(spark, f"{root}/name_band_summary")
+    replace(spark, folder, "day_calendar", lambda df: df.where("year(service_date) <> 2021"))
+    got = jobs.summary_refresh_incremental(spark, folder)
+    touched = jobs.touched_years(inputs.tables.ridership(spark, folder), jobs.default_cutoff(inputs.tables.ridership(spark, folder)))
+    assert 2021 in touched
+    assert_same_rows(rows_of_spark(got), rows_of_spark(inputs.name_bands(spark, folder).where(F.col("year").isin(touched))))
+    for name in jobs.DASHBOARD_TABLES:
+        assert 2021 not in jobs.stored_years(spark, f"{root}/{name}")
+        assert 2015 in jobs.stored_years(spark, f"{root}/{name}")
+
+
 def test_stream_starts_afresh_when_its_file_was_replaced(spark, folder):
     before = streams.stream_late_row_alerts(spark, folder).count()
     assert streams.stream_late_row_alerts(spark, folder).count() == before
