@@ -84,19 +84,21 @@ def lay_out(docs: DataFrame, mix: Mix, tokens: Column, block_tokens: int = 1 <<
     In every epoch a source's documents come in a new random order, and the last epoch
     ends where the source's budget does. A source is ordered in slices, so a large one
     is spread over many tasks. Repeated rows are separate documents. Columns of these
-    names are replaced."""
+    three names are replaced; all others stay."""
     key = F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
-    known = mix.sources.select(key.alias("_source"), F.col("tokens").alias("_total"), "documents", "weight", "epochs")
+    known = mix.sources.select(key.alias("_source"), F.col("tokens").alias("_total"), *(F.col(c).alias(f"_{c}") for c in ("documents", "weight", "epochs")))
     rows = docs.drop("epoch", "block", "place").withColumns({"_source": key, "_tokens": tokens}).join(broadcast_if_bounded(known), "_source")
-    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.ceil(F.col("epochs") - 1e-9).cast("int")))))
-    rows = rows.withColumn("place", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "doc_id"), 1))
-    slices = F.ceil(F.col("documents") / SLICE_ROWS)
+    rows = rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.greatest(F.lit(1), F.ceil(F.col("_epochs") - 1e-9).cast("int")))))
+    # Rows without an id are told apart by their text.
+    own = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("_tokens", *(c for c in docs.columns if c == "text")))
+    rows = rows.withColumn("place", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", own), 1))
+    slices = F.ceil(F.col("_documents") / SLICE_ROWS)
     rows = rows.withColumn("_slice", F.floor(F.col("place") / F.lit(2.0**63) * slices))
     keys = ["_source", "epoch", "_slice"]
     before = Window.partitionBy("_source", "epoch").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy(*keys).agg(F.sum("_tokens").alias("_sum")).withColumn("_start", F.coalesce(F.sum("_sum").over(before), F.lit(0))).drop("_sum")
     within = Window.partitionBy(*keys).orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     at = (F.col("epoch") - 1) * F.col("_total") + F.col("_start") + F.coalesce(F.sum("_tokens").over(within), F.lit(0))
-    rows = rows.join(starts, keys).withColumn("_at", at).where(F.col("_at") < F.col("weight") * F.lit(mix.budget))
-    rows = rows.withColumn("block", F.floor(F.col("_at") / (F.col("weight") * F.lit(float(block_tokens)))))
+    rows = rows.join(starts, keys).withColumn("_at", at).where(F.col("_at") < F.col("_weight") * F.lit(mix.budget))
+    rows = rows.withColumn("block", F.floor(F.col("_at") / (F.col("_weight") * F.lit(float(block_tokens)))))
     return rows.select(*(c for c in docs.columns if c not in ("epoch", "block", "place")), "epoch", "block", "place")

@@ -22,7 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from metrolens.functions.reuse import read_twice
 
@@ -36,6 +36,8 @@ LONG_RUN = 1 << 17
 _SPACES = re.compile(r"[^\S\x1c-\x1f]+")
 #: About so many pieces are numbered in one task.
 SLICE_ROWS = 50_000
+#: Pieces whose ids are held as numbers at once.
+BATCH = 1000
 
 
 def default_vocabulary() -> str:
@@ -84,7 +86,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, w
 
     Returns doc_id, piece (from 0), start (tokens before it), length, ids_crc32 (of the ids
     as little-endian 32-bit numbers) and, with ``with_ids``, ids: numbers or, if
-    ``deflated``, bytes for ``inflated``, which take less disk on the way. ``ranks_file`` lists a byte
+    ``deflated``, bytes that take less disk on the way; ``place`` turns them back. ``ranks_file`` lists a byte
     pair vocabulary, a base64 token and its id a line; it is read once, on the driver. A
     null text counts as empty, which leaves the end alone."""
     with open(ranks_file, "rb") as f:
@@ -110,21 +112,6 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int, end_id: int, w
     return rows.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids_crc32 long" + (", ids binary" if deflated else ", ids array<int>") * with_ids)
 
 
-def inflated(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with the bytes in ``ids`` turned back into numbers; all else stays."""
-    at = pieces.columns.index("ids")
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(0, len(batch), 1000):
-                part = batch.slice(i, 1000)
-                ids = pa.array([np.frombuffer(zlib.decompress(x.as_py()), "<i4") for x in part.column(at)], pa.list_(pa.int32()))
-                yield part.set_column(at, "ids", ids)
-
-    kinds = [StructField("ids", ArrayType(IntegerType())) if f.name == "ids" else f for f in pieces.schema]
-    return pieces.mapInArrow(expand, StructType(kinds))
-
-
 class Run(NamedTuple):
     """Pieces ``first``, ``first`` + 1, ... of a length go to the sequences from ``sequence``
     on, ``each`` in a row in every one, the first of them at ``offset``."""
@@ -199,9 +186,10 @@ def place(pieces: DataFrame, capacity: int, seed: int | None = None) -> DataFram
     """``pieces`` with ``sequence_id`` and ``offset``; their ``length`` is 1 to ``capacity``.
 
     The pieces of a sequence fill it from offset 0 without gaps. Sequences are numbered from
-    those with the longest pieces down or, with a ``seed``, in a random order. Only the number of pieces
-    of each length reaches the driver. All columns of ``pieces`` stay; repeated rows are
-    separate pieces."""
+    those with the longest pieces down, and pieces are dealt by doc_id. With a ``seed`` both are
+    random, so copies of a document go to different sequences. Only the number of pieces
+    of each length reaches the driver. All columns of ``pieces`` stay; deflated ids become
+    numbers. Repeated rows are separate pieces."""
     pieces = read_twice(pieces)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     runs = np.array(plan_packing(counts, capacity), np.int64).reshape(-1, len(Run._fields))
@@ -210,23 +198,32 @@ def place(pieces: DataFrame, capacity: int, seed: int | None = None) -> DataFram
     sequences = max((r[2] + (end - r[1] - 1) // r[3] + 1 for r, end in zip(runs.tolist(), ends, strict=True)), default=0)
     shared = pieces.sparkSession.sparkContext.broadcast(runs)
     slices = sum(counts.values()) // SLICE_ROWS + 1
-    rows = pieces.withColumn("_slice", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(slices)))
+    # The stored rows keep their numbers when a task runs again.
+    key = ["doc_id", "piece"] if seed is None else [F.xxhash64(F.lit(seed), F.monotonically_increasing_id())]
+    rows = pieces.withColumn("_key", F.xxhash64(*key)).withColumn("_slice", F.pmod("_key", F.lit(slices)))
     before = Window.partitionBy("length").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("length", "_slice").count().withColumn("_start", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
-    within = Window.partitionBy("length", "_slice").orderBy("doc_id", "piece")
+    within = Window.partitionBy("length", "_slice").orderBy(*(["doc_id", "piece"] if seed is None else ["_key"]))
     rows = rows.withColumn("_at", F.row_number().over(within) - 1).join(starts, ["length", "_slice"])
+    names, kinds = pieces.columns, dict(pieces.dtypes)
+    deflated = kinds.get("ids") == "binary"
 
-    @F.arrow_udf("sequence_id long, offset long")
-    def where(length: pa.Array, number: pa.Array) -> pa.Array:
+    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
-        length, number = length.to_numpy(), number.to_numpy()
-        # Runs are in order of length and first piece.
-        run = table[np.searchsorted((table[:, 0] << 44) + table[:, 1], (length << 44) + number, side="right") - 1]
-        at, each = number - run[:, 1], run[:, 3]
-        sequence = run[:, 2] + at // each
-        if seed is not None:
-            sequence = shuffled(sequence, sequences, seed)
-        return pa.StructArray.from_arrays([pa.array(sequence), pa.array(run[:, 4] + at % each * length)], ["sequence_id", "offset"])
-
-    placed = rows.withColumn("_to", where(F.col("length"), F.col("_start") + F.col("_at")))
-    return placed.select(*pieces.columns, "_to.sequence_id", "_to.offset")
+        for part in (batch.slice(i, BATCH) for batch in batches for i in range(0, len(batch), BATCH)):
+            length, number = part.column(names.index("length")).to_numpy(), part.column(len(names)).to_numpy()
+            # Runs are in order of length and first piece.
+            run = table[np.searchsorted((table[:, 0] << 44) + table[:, 1], (length << 44) + number, side="right") - 1]
+            at, each = number - run[:, 1], run[:, 3]
+            sequence = run[:, 2] + at // each
+            if seed is not None:
+                sequence = shuffled(sequence, sequences, seed)
+            columns = part.columns[: len(names)]
+            if deflated:
+                ids = [np.frombuffer(zlib.decompress(x.as_py()), "<i4") for x in part.column(names.index("ids"))]
+                columns[names.index("ids")] = pa.array(ids, pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sequence), pa.array(run[:, 4] + at % each * length)], [*names, "sequence_id", "offset"])
+
+    fields = [StructField("ids", ArrayType(IntegerType())) if deflated and f.name == "ids" else f for f in pieces.schema]
+    fields += [StructField("sequence_id", LongType()), StructField("offset", LongType())]
+    return rows.select(*names, F.col("_start") + F.col("_at")).mapInArrow(put, StructType(fields))

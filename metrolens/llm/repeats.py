@@ -196,8 +196,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) ->
     texts lose nothing; a null text counts as empty. Equal rows are copies of each other.
     Columns of these names are replaced."""
     columns = [c for c in docs.columns if c not in ("removed", "kept")]
-    keyed = docs.select(*columns, F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("_doc"), F.hash("text").alias("_hash"))
-    found = repeated_spans(keyed.select("_doc", "_hash", "text"), length)
+    keyed = docs.select(*columns, F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("_doc"), F.hash("text").alias("_hash"))
+    found = repeated_spans(keyed.select("_doc", "_hash", "text"), length).withColumnRenamed("spans", "_spans")
 
     @F.arrow_udf("removed array<struct<start:long,stop:long>>, kept " + ("string" if as_text else "binary"))
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -217,5 +217,5 @@ def remove_repeats(docs: DataFrame, length: int = 200, as_text: bool = False) ->
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
         return pa.array(out, pa.struct([("removed", pa.list_(span)), ("kept", pa.string() if as_text else pa.binary())]))
 
-    cuts = keyed.join(found, ["_doc", "_hash"], "left").withColumn("_cut", cut("text", "spans"))
+    cuts = keyed.join(found, ["_doc", "_hash"], "left").withColumn("_cut", cut("text", "_spans"))
     return cuts.select(*columns, "_cut.removed", "_cut.kept")

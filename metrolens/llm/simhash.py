@@ -141,11 +141,11 @@ def _key() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64("text"), 2))
 
 
-def _grouped(docs: DataFrame, shingle: int, distance: int) -> DataFrame:
-    """doc_id, its key ``node``, ``fp`` and ``root``, the smallest key in its group."""
-    prints = read_twice(docs.select("doc_id", _key().alias("node"), simhash_of(docs["text"], shingle).alias("fp")))
+def _grouped(docs: DataFrame, key: Column, shingle: int, distance: int) -> DataFrame:
+    """doc_id, its ``key`` as ``node``, ``fp`` and ``root``, the smallest key in its group."""
+    prints = read_twice(docs.select("doc_id", key.alias("node"), simhash_of(docs["text"], shingle).alias("fp")))
     nodes = read_twice(prints.groupBy("fp").agg(F.min("node").alias("node")))
-    # Rows that share a doc_id but not the fingerprint join their fingerprints.
+    # Rows that share a key but not the fingerprint join their fingerprints.
     split = prints.groupBy("node").agg(F.min("fp").alias("a"), F.max("fp").alias("b")).where("a <> b").select("node")
     shared = prints.join(split, "node", "left_semi").join(nodes.withColumnRenamed("node", "b"), "fp").select(F.col("node").alias("a"), "b")
     roots = components(near_links(nodes, distance).union(shared))
@@ -161,13 +161,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     Null and empty texts have the fingerprint 0 and are linked like any other. A row
     without a doc_id takes part and has its component's smallest id, null if there is
     none. Rows that share a doc_id are one document."""
-    return _grouped(docs, shingle, distance).select("doc_id", "fp", F.when(F.col("root") < NO_ID, F.col("root")).alias("component_id"))
+    return _grouped(docs, _key(), shingle, distance).select("doc_id", "fp", F.when(F.col("root") < NO_ID, F.col("root")).alias("component_id"))
 
 
 def keep_first(docs: DataFrame, shingle: int = 3, distance: int = 2) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates, the one with the smallest
     doc_id. All columns stay.
 
-    Of repeated rows one stays. Documents without a doc_id come after all others."""
-    first = _grouped(docs, shingle, distance).where("node = root").select(F.col("node").alias("_key")).distinct()
-    return docs.withColumn("_key", _key()).join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    Of repeated rows one stays; rows that share a doc_id but not the text are different
+    documents. Documents without a doc_id come after all others."""
+    key = F.xxhash64("doc_id", "text")
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id").cast("long"), "node")
+    first = _grouped(docs, key, shingle, distance).groupBy("root").agg(F.min(order).alias("first")).select(F.col("first.node").alias("_key"))
+    return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-DOCS = "doc_id long, text string, lang string, source string, n_chars long, sequence_id string, score string"
+#: Columns whose names operators also use, after those of a documents table.
+MORE = ["sequence_id", "score", "weight", "documents", "epochs", "spans", "block", "tokens", "place", "epoch"]
+DOCS = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in MORE)
 
 
 def words(rng: random.Random, n: int, letters: str = "abcdefghij") -> str:
@@ -12,10 +14,10 @@ def words(rng: random.Random, n: int, letters: str = "abcdefghij") -> str:
 
 
 def documents(spark, texts, ids=None, sources=None, langs=None):
-    """A documents table, with two more columns whose names operators also use."""
+    """A documents table, with more columns, each of which holds its own name."""
     rows = []
     for i, text in enumerate(texts):
-        rows.append((ids[i] if ids else i, text, langs[i] if langs else None, sources[i] if sources else None, len(text or ""), "x", None))
+        rows.append((ids[i] if ids else i, text, langs[i] if langs else None, sources[i] if sources else None, len(text or ""), *MORE))
     return spark.createDataFrame(rows, DOCS)
 
 

@@ -5,9 +5,9 @@ import zlib
 
 import numpy as np
 
-from corpus_pipeline import STAGES, mix_sources
+from corpus_pipeline import STAGES, drop_near_duplicates, mix_sources, pack_sequences
 from metrolens.llm.queries import source_mix
-from tests.llm.rows import ODD, documents, words
+from tests.llm.rows import MORE, ODD, documents, words
 
 
 def test_stages_keep_columns_and_clean_documents(spark):
@@ -23,6 +23,7 @@ def test_stages_keep_columns_and_clean_documents(spark):
         if name != "packing":
             assert docs.columns == columns
             assert {r["text"] for r in rows} >= set(clean)
+            assert all(r[c] == c for r in rows for c in MORE)
         docs = spark.createDataFrame(rows, docs.schema)
         if name == "language_id":
             assert None not in {r["text"] for r in rows} and "123" not in {r["text"] for r in rows}
@@ -45,6 +46,24 @@ def test_sources_without_spaces_count_by_their_tokens(spark, scratch_dir):
         assert times == {"unspaced": 20, "spaced": 40}
 
 
+def test_copies_go_to_different_sequences(spark):
+    rng = random.Random(3)
+    # Of one length, so that about fifty fill a sequence.
+    texts = [" ".join(rng.choices("abcdefghij", k=20)) for _ in range(600)]
+    docs = mix_sources(spark, documents(spark, texts, sources=["small"] * 200 + ["large"] * 400), "")
+    pieces = [(r["doc_id"], r["sequence_id"]) for r in pack_sequences(spark, docs, "").collect()]
+    assert abs(len(pieces) - 800) < 5 and len(pieces) - len(set(pieces)) < 40
+
+
+def test_documents_that_share_an_id_stay(spark):
+    rng = random.Random(4)
+    texts = [words(rng, 80) for _ in range(6)]
+    docs = documents(spark, [*texts, texts[0], texts[1].upper()], ids=[1, 1, 1, None, None, 2, 1, 3])
+    kept = drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+    assert mix_sources(spark, docs, "").count() == 8
+
+
 def test_empty_table(spark):
     for _, stage in STAGES:
         assert stage(spark, documents(spark, []), "").count() == 0

@@ -41,8 +41,9 @@ def test_matches_a_search_of_every_passage(spark, monkeypatch, length, crowd, ch
     monkeypatch.setattr(repeats, "CROWD", crowd)
     texts = texts_with_copies(length)
     monkeypatch.setattr(repeats, "CHUNK", chunk)
-    found = remove_repeats(documents(spark, texts), length)
-    assert found.columns == ["doc_id", "text", "lang", "source", "n_chars", "sequence_id", "score", "removed", "kept"]
+    docs = documents(spark, texts)
+    found = remove_repeats(docs, length)
+    assert found.columns == [*docs.columns, "removed", "kept"]
     got = {r["doc_id"]: ([tuple(s) for s in r["removed"]], bytes(r["kept"])) for r in found.collect()}
     assert [got[i] for i in range(len(texts))] == expected(texts, length)
 

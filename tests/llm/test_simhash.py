@@ -70,10 +70,10 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted([(2, text), (7, "other words here"), (8, None), (None, "alone")], key=str)
 
 
-def test_rows_sharing_an_id_are_one_document(spark):
+def test_rows_sharing_an_id_are_in_one_group_but_each_text_stays(spark):
     docs = documents(spark, ["a b c d", "e f g h", "e f g h"], ids=[1, 1, 5])
     assert {r["component_id"] for r in near_duplicates(docs).collect()} == {1}
-    assert keep_first(docs).count() == 1
+    assert {(r["doc_id"], r["text"]) for r in keep_first(docs).collect()} == {(1, "a b c d"), (1, "e f g h")}
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
