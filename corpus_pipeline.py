@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from metrolens.functions.reuse import read_twice
 from metrolens.llm.language import keep_identified, learn_languages
 from metrolens.llm.mixing import lay_out, source_weights
-from metrolens.llm.packing import default_vocabulary, inflated, place, token_count, token_pieces
+from metrolens.llm.packing import default_vocabulary, place, token_count, token_pieces
 from metrolens.llm.repeats import remove_repeats
 from metrolens.llm.simhash import keep_first
 from metrolens.session import shared_folder
@@ -40,21 +40,27 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Even the sources out by repeating small ones, none more than twice, in stream order.
+    """Even the sources out by repeating small ones, none more than twice.
 
-    Sizes are in tokens of the vocabulary that packing uses."""
-    counted = read_twice(docs.withColumn("_count", token_count(docs["text"], default_vocabulary(), spark)))
-    stream = lay_out(counted, source_weights(counted, F.col("_count"), repetitions=2.0), F.col("_count"))
-    return stream.repartitionByRange("block", "place").sortWithinPartitions("block", "place").select(*docs.columns)
+    Sizes are in tokens of the vocabulary that packing uses. The stream is laid out without
+    the texts, for which their hashes stand; each row then comes as often as it is in the stream."""
+    own = ["doc_id", F.xxhash64("text").alias("text")]
+    slim = read_twice(docs.select(*own, "source", token_count(docs["text"], default_vocabulary(), spark).alias("tokens")))
+    stream = lay_out(slim, source_weights(slim, F.col("tokens"), repetitions=2.0), F.col("tokens"))
+    key = F.xxhash64("doc_id", "text").alias("_key")
+    # Equal rows come equally often.
+    times = stream.groupBy(key).agg(F.ceil(F.count("*") / F.count_if(F.col("epoch") == 1)).cast("int").alias("_times"))
+    return docs.withColumn("_key", F.xxhash64(*own)).join(times, "_key").withColumn("_time", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack the tokens into sequences of 1024, with the vocabulary in the folder TOKENIZER_DIR.
 
-    Each piece carries its token ids, so the result is all that training reads. Sequences are
-    numbered in a random order, so every stretch of them has about the mix of the whole."""
+    Each piece carries its token ids, so the result is all that training reads. Pieces are dealt
+    to sequences at random, and these are in a random order, so every stretch of them has about
+    the mix of the whole."""
     pieces = token_pieces(docs, default_vocabulary(), capacity=1024, end_id=2, with_ids=True, deflated=True)
-    return inflated(place(pieces, capacity=1024, seed=0))
+    return place(pieces, capacity=1024, seed=0)
 
 
 STAGES = [
