@@ -351,60 +351,80 @@ def ridership_anomalies(tagged: DataFrame, min_days: int = 5, low: float = 0.5,
     )
 
 
-def coverage_gaps(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+def coverage_gaps(ridership: DataFrame, calendar: DataFrame) -> DataFrame:
     """Calendar days without a row, per station and year, after the station first appears.
 
-    Expected days come from per-year calendar counts plus, for the year a
-    station opens, a count from its first date onward; both tables are keyed
-    by dates, so they stay as small as the calendar.
-    """
-    cal = calendar.select("service_date", F.year("service_date").alias("_cy"))
-    # One row per station and year of service, read three times below. The stated years
-    # of a day's rows may differ from the date's.
+    Only stations, dates and whether there is a row matter, so any ridership rows will do,
+    cleaned or not. Years are those of the dates. Rows on dates that the calendar lacks count only in
+    finding a station's first date; a year with no other rows is left out."""
+    cal = calendar.select("service_date", F.year("service_date").alias("year"))
     listed = broadcast_if_bounded(calendar.select("service_date", F.lit(True).alias("_listed")))
+    # One row per station and year of service, read twice below.
     years = read_twice(
-        clean.groupBy("station_id", "service_date")
-        .agg(F.collect_set("year").alias("_stated"))
+        ridership.select("station_id", "service_date").distinct()
         .join(listed, "service_date", "left")
-        .groupBy("station_id", F.year("service_date").alias("_cy"))
-        .agg(
-            F.min("service_date").alias("_first"),
-            F.count("_listed").alias("_seen"),
-            F.array_distinct(F.flatten(F.collect_set("_stated"))).alias("_stated"),
-        )
+        .groupBy("station_id", F.year("service_date").alias("year"))
+        .agg(F.min("service_date").alias("_first"), F.count("_listed").alias("days_with_rows"))
     )
-    per_year = cal.groupBy("_cy").agg(F.count(F.lit(1)).alias("_year_days"))
     first = years.groupBy("station_id").agg(F.min("_first").alias("_first"))
-    firsts = first.select("_first").distinct()
-    from_first = (
-        firsts.join(broadcast_if_bounded(cal), (F.year(F.col("_first")) == F.col("_cy")) & (F.col("service_date") >= F.col("_first")))
-        .groupBy("_first")
-        .agg(F.count(F.lit(1)).alias("_from_first"))
-    )
-    groups = years.select("station_id", F.explode("_stated").alias("year")).distinct().join(first, "station_id")
+    groups = years.filter("days_with_rows > 0").drop("_first").join(first, "station_id")
+    # Expected days depend on the year and the first date alone: as many pairs as there are dates and years.
+    starts = groups.select("year", "_first").distinct()
     expected = (
-        groups.join(broadcast_if_bounded(per_year), F.col("year") == F.col("_cy"), "left")
-        .join(from_first, "_first", "left")
-        .select(
-            "station_id",
-            "year",
-            F.when(F.col("year") < F.year("_first"), F.lit(0))
-            .when(F.col("year") == F.year("_first"), F.coalesce(F.col("_from_first"), F.lit(0)))
-            .otherwise(F.coalesce(F.col("_year_days"), F.lit(0)))
-            .cast("bigint")
-            .alias("expected_days"),
-        )
+        starts.join(broadcast_if_bounded(cal), "year")
+        .filter(F.col("service_date") >= F.col("_first"))
+        .groupBy("year", "_first")
+        .agg(F.count(F.lit(1)).alias("expected_days"))
     )
-    seen = years.select("station_id", F.col("_cy").alias("year"), "_seen")
-    return expected.join(seen, ["station_id", "year"], "left").select(
+    return groups.join(expected, ["year", "_first"]).select(
         "station_id",
         "year",
         "expected_days",
-        F.coalesce(F.col("_seen"), F.lit(0)).cast("bigint").alias("days_with_rows"),
-        (F.col("expected_days") - F.coalesce(F.col("_seen"), F.lit(0))).cast("bigint").alias("missing_days"),
+        "days_with_rows",
+        (F.col("expected_days") - F.col("days_with_rows")).alias("missing_days"),
     )
 
 
+def station_demand_shifts(tagged: DataFrame, least_days: int = 20) -> DataFrame:
+    """The day from which each station's riders on weekdays settled at a new level.
+
+    Every split of a station's days in two parts of ``least_days`` or more is weighed: the best
+    leaves the least squared difference between the days and the mean of their part. That is the
+    one whose means lie furthest apart for the parts' sizes, so running sums are enough. They are
+    whole numbers, and equal splits go to the earliest day. Only days with both directions count.
+    A station has at most one row per calendar day, which bounds the window."""
+    days = (
+        tagged.filter(F.col("day_type") == "weekday")
+        .groupBy("station_id", "service_date")
+        .agg(F.sum(_riders()).alias("total"), F.count_distinct("direction").alias("_directions"))
+        .filter(F.col("_directions") == 2)
+    )
+    station = Window.partitionBy("station_id")
+    before = station.orderBy("service_date").rowsBetween(Window.unboundedPreceding, -1)
+    sums = days.select(
+        "station_id",
+        "service_date",
+        F.count(F.lit(1)).over(before).alias("_n1"),
+        F.coalesce(F.sum("total").over(before), F.lit(0)).alias("_s1"),
+        F.count(F.lit(1)).over(station).alias("_n"),
+        F.sum("total").over(station).alias("_s"),
+    ).withColumns({"_n2": F.col("_n") - F.col("_n1"), "_s2": F.col("_s") - F.col("_s1")})
+    apart = (F.col("_s1") * F.col("_n2") - F.col("_s2") * F.col("_n1")).cast("decimal(19,0)")
+    gain = apart * apart / (F.col("_n1") * F.col("_n2")).cast("decimal(19,0)")
+    best = (
+        sums.filter((F.col("_n1") >= least_days) & (F.col("_n2") >= least_days))
+        .groupBy("station_id")
+        .agg(F.max_by(F.struct("service_date", "_n1", "_n2", "_s1", "_s2"), F.struct(gain, -F.unix_date("service_date"))).alias("b"))
+    )
+    return best.select(
+        "station_id",
+        F.col("b.service_date").alias("shift_date"),
+        F.col("b._n1").alias("days_before"),
+        F.col("b._n2").alias("days_after"),
+        (F.col("b._s1") / F.col("b._n1")).alias("mean_before"),
+        (F.col("b._s2") / F.col("b._n2")).alias("mean_after"),
+    )
+
 
 def station_offday_lift(tagged: DataFrame) -> DataFrame:
     """Average daily riders of each station name on off-days against weekdays.

@@ -82,7 +82,7 @@ def ridership_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return network.coverage_gaps(inputs.cleaned(spark, folder), inputs.calendar(spark, folder))
+    return network.coverage_gaps(tables.ridership(spark, folder), inputs.calendar(spark, folder))
 
 
 def approx_distinct_stations_by_line(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,3 +115,7 @@ def station_offday_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_rank_movers(spark: SparkSession, folder: str) -> DataFrame:
     return network.station_rank_movers(inputs.cleaned(spark, folder))
+
+
+def station_demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return network.station_demand_shifts(inputs.tagged(spark, folder, keep=["weekday"]))

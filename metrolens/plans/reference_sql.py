@@ -508,19 +508,23 @@ FROM sd JOIN m USING (station_id, year, day_type)
 WHERE m.n >= 5 AND (sd.total < 0.5 * m.baseline OR sd.total > 2 * m.baseline)"""
 
 COVERAGE_GAPS_SQL = _with(CLEAN_CTE, CALENDAR_CTE) + """
-, f AS (SELECT station_id, min(service_date) AS first FROM clean GROUP BY station_id),
-g AS (SELECT DISTINCT station_id, year FROM clean),
-e AS (SELECT g.station_id, g.year, count(cal.service_date) AS expected_days
-      FROM g JOIN f USING (station_id)
-      LEFT JOIN cal ON year(cal.service_date) = g.year AND cal.service_date >= f.first
-      GROUP BY g.station_id, g.year),
-s AS (SELECT c.station_id, year(c.service_date) AS year, count(*) AS seen
-      FROM (SELECT DISTINCT station_id, service_date FROM clean) c JOIN cal USING (service_date)
-      GROUP BY c.station_id, year(c.service_date))
-SELECT e.station_id, e.year, CAST(expected_days AS BIGINT) AS expected_days,
-       CAST(coalesce(seen, 0) AS BIGINT) AS days_with_rows,
-       CAST(expected_days - coalesce(seen, 0) AS BIGINT) AS missing_days
-FROM e LEFT JOIN s USING (station_id, year)"""
+, d AS (SELECT DISTINCT station_id, service_date FROM clean),
+f AS (SELECT station_id, min(service_date) AS first FROM d GROUP BY station_id),
+s AS (SELECT station_id, year(service_date) AS year, count(*) AS seen FROM d JOIN cal USING (service_date) GROUP BY ALL)
+SELECT s.station_id, CAST(s.year AS INTEGER) AS year, count(*) AS expected_days, seen AS days_with_rows, count(*) - seen AS missing_days
+FROM s JOIN f USING (station_id) JOIN cal ON year(cal.service_date) = s.year AND cal.service_date >= first
+GROUP BY s.station_id, s.year, seen"""
+
+STATION_DEMAND_SHIFTS_SQL = _with(*_BASE) + f"""
+, d AS (SELECT station_id, service_date, sum({_ALL_HOURS}) AS t FROM tagged WHERE day_type = 'weekday'
+        GROUP BY station_id, service_date HAVING count(DISTINCT direction) = 2),
+c AS (SELECT a.station_id, b.service_date AS shift_date,
+             count(*) FILTER (a.service_date < b.service_date) AS n1, count(*) FILTER (a.service_date >= b.service_date) AS n2,
+             avg(a.t) FILTER (a.service_date < b.service_date) AS m1, avg(a.t) FILTER (a.service_date >= b.service_date) AS m2,
+             n1 * var_pop(a.t) FILTER (a.service_date < b.service_date) + n2 * var_pop(a.t) FILTER (a.service_date >= b.service_date) AS cost
+      FROM d a JOIN d b USING (station_id) GROUP BY a.station_id, b.service_date HAVING n1 >= 20 AND n2 >= 20)
+SELECT station_id, shift_date, n1 AS days_before, n2 AS days_after, m1 AS mean_before, m2 AS mean_after
+FROM c QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY cost, shift_date) = 1"""
 
 STATION_OFFDAY_LIFT_SQL = _with(*_BASE) + f"""
 , d AS (SELECT year, station_name, service_date, day_type, sum({_ALL_HOURS}) AS t

@@ -68,6 +68,7 @@ CASES = {
     "holiday_effect_by_line": (net.holiday_effect_by_line, ref.HOLIDAY_EFFECT_BY_LINE_SQL),
     "ridership_anomalies": (net.ridership_anomalies, ref.RIDERSHIP_ANOMALIES_SQL),
     "coverage_gaps": (net.coverage_gaps, ref.COVERAGE_GAPS_SQL),
+    "station_demand_shifts": (net.station_demand_shifts, ref.STATION_DEMAND_SHIFTS_SQL),
     "station_offday_lift": (net.station_offday_lift, ref.STATION_OFFDAY_LIFT_SQL),
     "line_transfer_load": (net.line_transfer_load, ref.LINE_TRANSFER_LOAD_SQL),
     "station_day_profile": (net.station_day_profile, ref.STATION_DAY_PROFILE_SQL),
