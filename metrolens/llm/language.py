@@ -20,8 +20,8 @@ UNKNOWN = "und"
 BUCKETS = 1 << 13
 #: Bytes of a text counted at once.
 CHUNK = 1 << 17
-#: The model is sent to every task: so many languages of BUCKETS floats at most.
-MAX_LANGUAGES = 1000
+#: The model is sent to every task: so many languages of BUCKETS floats.
+LANGUAGES = 1000
 
 
 def trigram_counts(text: str) -> np.ndarray:
@@ -53,11 +53,13 @@ class Mixture:
     certainty: float
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", most: int = LANGUAGES) -> LanguageModel:
     """Count trigrams per language over all labelled texts.
 
     Rows with a null text or language are skipped; without any row the model knows
-    no language. Every task sends at most BUCKETS counts per language."""
+    no language. Every task sends at most BUCKETS counts per language. Of more than ``most``
+    languages, those with the most labelled text are learned; texts in the others are judged
+    by these."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
@@ -71,10 +73,8 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang")
 
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     counts = rows.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    per_language = counts.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts"))
-    found = per_language.limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages are labelled")
+    per_language = counts.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("counts"), F.sum("n").alias("all"))
+    found = per_language.orderBy(F.desc("all"), "lang").limit(most).collect()
     found.sort(key=lambda r: r["lang"])
     table = np.full((len(found), BUCKETS), 0.5)
     for own, row in zip(table, found, strict=True):

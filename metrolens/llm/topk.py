@@ -1,11 +1,11 @@
 """Exact top-k search by inner product, with one threshold for all parts of a score.
 
 Vectors are cut into a few slices of components, and a score is the sum of its slices'
-scores. First, every task gathers the best vectors of each slice for each query. The
-k-th best score among all of them is a safe lower bound t of the k-th best overall: a
-vector that reaches t has at least one slice that scores t / slices. Then the bound goes
-to all tasks, which collect every vector that passes in some slice and work out its whole
-score.
+scores. First, every task lists the best vectors of each slice for each query, and works out
+the whole scores of these few. The k-th best among all lists is a safe lower bound t of the k-th
+best overall: a vector that reaches t has at least one slice that scores t / slices. Then the
+bound goes to all tasks, which collect the vectors that pass in some slice. Only for
+these is what remains of the score worked out.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from metrolens.functions.reuse import read_twice
 
 #: Queries sent to every task at once, and vectors scored at once.
 QUERY_BLOCK, ROW_BLOCK = 2048, 1024
+#: Pairs whose whole scores are worked out at once.
+PAIR_BLOCK = 1 << 14
 
 
 def scaled(vectors: DataFrame, id_column: str, vector: str, scale: int) -> DataFrame:
@@ -44,33 +46,41 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
                 yield ids[at[i : i + ROW_BLOCK]], some.flatten().to_numpy().reshape(-1, size)
 
 
+def slice_scores(q_ids: np.ndarray, q: np.ndarray, ids: np.ndarray, v: np.ndarray, slices: int) -> Iterator[np.ndarray]:
+    """Scores of each slice by query and row, minus infinity for a query's own row."""
+    cuts = [v.shape[1] * s // slices for s in range(slices + 1)]
+    for a, b in zip(cuts, cuts[1:], strict=False):
+        part = q[:, a:b] @ v[:, a:b].T
+        part[q_ids[:, None] == ids[None, :]] = -np.inf
+        yield part
+
+
+def whole_scores(q: np.ndarray, v: np.ndarray, at: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Whole scores of the pairs ``q[at[i]]`` and ``v[row[i]]``."""
+    steps = range(0, len(at), PAIR_BLOCK)
+    return np.concatenate([np.zeros(0), *(np.einsum("nd,nd->n", q[at[i : i + PAIR_BLOCK]], v[row[i : i + PAIR_BLOCK]]) for i in steps)])
+
+
 def _search(rows: DataFrame, queries: dict[int, tuple[np.ndarray, np.ndarray]], k: int, slices: int) -> DataFrame:
     """The k best of ``rows`` for one block of queries, by vector length."""
     spark = rows.sparkSession
     shared = spark.sparkContext.broadcast(queries)
     schema = "query_id long, vec_id long, score double"
 
-    def scores(ids: np.ndarray, v: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores by slice, query and row, minus infinity for a query's own row; whole scores."""
-        q_ids, q = shared.value[v.shape[1]]
-        cuts = [v.shape[1] * s // slices for s in range(slices + 1)]
-        part = np.stack([q[:, a:b] @ v[:, a:b].T for a, b in zip(cuts, cuts[1:], strict=False)])
-        part[:, q_ids[:, None] == ids[None, :]] = -np.inf
-        return q_ids, part, part.sum(axis=0)
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: dict[int, np.ndarray] = {}
         for ids, v in _blocks(batches):
             if v.shape[1] not in shared.value:
                 continue
-            q_ids, part, whole = scores(ids, v)
-            # A vector in the lists of several slices counts once.
-            listed = np.zeros(whole.shape, bool)
-            top = np.argpartition(-part, min(k, len(ids)) - 1, axis=2)[:, :, :k]
-            for at in top:
-                np.put_along_axis(listed, at, True, axis=1)
-            whole = np.where(listed, whole, -np.inf)
-            held = np.concatenate([best.get(v.shape[1], np.full((len(q_ids), 0), -np.inf)), whole], axis=1)
+            q_ids, q = shared.value[v.shape[1]]
+            listed = np.zeros((len(q), len(v)), bool)
+            for part in slice_scores(q_ids, q, ids, v, slices):
+                np.put_along_axis(listed, np.argpartition(-part, min(k, len(ids)) - 1, axis=1)[:, :k], True, axis=1)
+            held = np.full((len(q), k * slices), -np.inf)
+            at, row = np.nonzero(listed & (q_ids[:, None] != ids[None, :]))
+            place = np.arange(len(at)) - np.searchsorted(at, at)
+            held[at, place] = whole_scores(q, v, at, row)
+            held = np.concatenate([best.get(v.shape[1], held[:, :0]), held], axis=1)
             best[v.shape[1]] = -np.partition(-held, min(k, held.shape[1]) - 1, axis=1)[:, :k]
         for size, held in best.items():
             q, at = np.nonzero(np.isfinite(held))
@@ -87,11 +97,16 @@ def _search(rows: DataFrame, queries: dict[int, tuple[np.ndarray, np.ndarray]],
         for ids, v in _blocks(batches):
             if v.shape[1] not in shared.value:
                 continue
-            q_ids, part, whole = scores(ids, v)
+            q_ids, q = shared.value[v.shape[1]]
             bound = limit.value[v.shape[1]][:, None]
-            passes = (part >= bound / slices).any(axis=0)
-            q, at = np.nonzero(passes & (whole >= bound) & np.isfinite(whole))
-            yield pa.RecordBatch.from_arrays([pa.array(q_ids[q]), pa.array(ids[at]), pa.array(whole[q, at])], ["query_id", "vec_id", "score"])
+            passes = np.zeros((len(q), len(v)), bool)
+            for part in slice_scores(q_ids, q, ids, v, slices):
+                passes |= part >= bound / slices
+            passes &= q_ids[:, None] != ids[None, :]
+            at, row = np.nonzero(passes)
+            whole = whole_scores(q, v, at, row)
+            good = whole >= bound[at, 0]
+            yield pa.RecordBatch.from_arrays([pa.array(q_ids[at[good]]), pa.array(ids[row[good]]), pa.array(whole[good])], ["query_id", "vec_id", "score"])
 
     return rows.mapInArrow(collect, schema)
 

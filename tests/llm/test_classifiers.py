@@ -29,6 +29,16 @@ def test_languages_are_told_apart_and_mixtures_found(spark):
     assert mixed.languages == ("bb", "cc") and 0.55 < mixed.shares[0] < 0.75
 
 
+def test_of_too_many_languages_the_largest_are_learned(spark):
+    rng = random.Random(9)
+    rows = [(words(rng, 30, letters), lang) for lang, letters in (("aa", "abcde"), ("bb", "vwxyz")) for _ in range(20)]
+    rows += [(words(rng, 2), f"rare{i}") for i in range(1001)]
+    docs = documents(spark, [t for t, _ in rows], langs=[lang for _, lang in rows])
+    assert learn_languages(docs, most=2).languages == ("aa", "bb")
+    model = learn_languages(docs)
+    assert len(model.languages) == 1000 and {"aa", "bb"} <= set(model.languages)
+
+
 def test_texts_without_letters_are_unknown(spark):
     docs = documents(spark, [*ODD, "123 !?"], langs=[None] * len(ODD) + ["aa"])
     for model in (learn_languages(docs), learn_languages(docs.limit(0))):

@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from metrolens.llm import topk
-from metrolens.llm.topk import scaled, top_k
+from metrolens.llm.topk import scaled, slice_scores, top_k, whole_scores
 
 SCHEMA = "vec_id long, embedding array<float>, rank string, score string"
 
@@ -34,6 +35,22 @@ def test_matches_all_scores(spark, monkeypatch, slices, block, k):
     assert {tuple(r) for r in got.collect()} == expected
 
 
+def test_few_vectors_need_a_whole_score():
+    rng = np.random.default_rng(2)
+    v = np.floor(1024 * rng.normal(size=(5000, 64)))
+    ids, q = np.arange(5000), v[:50]
+    scores = q @ v.T
+    scores[np.arange(50), np.arange(50)] = -np.inf
+    bound = np.sort(scores, axis=1)[:, -10:][:, :1]
+    passes = np.zeros((50, 5000), bool)
+    for part in slice_scores(ids[:50], q, ids, v, 2):
+        passes |= part >= bound / 2
+    assert (scores[~passes] < np.broadcast_to(bound, scores.shape)[~passes]).all()
+    assert passes.mean() < 0.2
+    at, row = np.nonzero(passes)
+    assert (whole_scores(q, v, at, row) == (q @ v.T)[at, row]).all()
+
+
 def test_no_queries_or_rows(spark):
     every = scaled(table(spark)[1], "vec_id", "embedding", 1024)
     assert top_k(every, every.limit(0)).count() == 0
