@@ -122,8 +122,13 @@ def test_url_parts_and_rules(spark):
 def test_learned_urls_generalise_to_new_hosts(spark):
     # Made-up addresses.
     rng = random.Random(4)
-    bad = lambda: f"http://{words(rng, 1)}-casino.{words(rng, 1)}.test/{words(rng, 1)}"
-    good = lambda: f"http://{words(rng, 1)}.{words(rng, 1)}.test/{words(rng, 1)}"
+
+    def bad():
+        return f"http://{words(rng, 1)}-casino.{words(rng, 1)}.test/{words(rng, 1)}"
+
+    def good():
+        return f"http://{words(rng, 1)}.{words(rng, 1)}.test/{words(rng, 1)}"
+
     train = [(bad(), 1) if i % 3 == 0 else (good(), 0) for i in range(600)] + [(None, 1), ("http://x/", None)]
     model = learn_urls(spark.createDataFrame(train, "url string, blocked int"))
     test = [(bad(), "block") if i % 2 else (good(), "allow") for i in range(200)]
