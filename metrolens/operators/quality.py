@@ -201,8 +201,8 @@ def incomplete_file_loads(raw: DataFrame, listed: DataFrame) -> DataFrame:
 def reexport_requests(raw: DataFrame, periods: DataFrame) -> DataFrame:
     """Unbroken date ranges on which a station was in service but has no ridership.
 
-    Only dates within the span of the whole ridership table count. Everything here is one
-    row per station and day, which repeated rows and overlapping periods don't add to.
+    Only dates within the span of the whole ridership table count. Gaps are found between
+    the reported days of a period in service, so days without rows are never listed one by one.
     """
     first, last = raw.agg(F.min("service_date"), F.max("service_date")).first()
     start = F.greatest("active_from", F.lit(first).cast("date"))
@@ -210,19 +210,39 @@ def reexport_requests(raw: DataFrame, periods: DataFrame) -> DataFrame:
     spans = periods.select("station_id", start.alias("_start"), stop.alias("_stop")).distinct().filter("_start <= _stop")
     if first is None:
         spans = spans.limit(0)
-    in_service = spans.select("station_id", F.explode(F.sequence("_start", "_stop")).alias("service_date")).distinct()
-    missing = in_service.join(raw.select("station_id", "service_date").distinct(), ["station_id", "service_date"], "left_anti")
-    # Days in a row keep the same distance to their number.
-    number = F.row_number().over(Window.partitionBy("station_id").orderBy("service_date"))
+    # Overlapping and adjoining periods are one: a new one begins after a day out of service.
+    earlier = Window.partitionBy("station_id").orderBy("_start", "_stop")
+    before = F.max("_stop").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.coalesce(F.col("_start") > F.date_add(before, 1), F.lit(True)).cast("int")
+    service = (
+        spans.withColumn("_begins", begins)
+        .withColumn("_period", F.sum("_begins").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("station_id", "_period")
+        .agg(F.min("_start").alias("_start"), F.max("_stop").alias("_stop"))
+    )
+    days = raw.select(F.col("station_id").alias("_station"), "service_date").distinct()
+    reported = service.join(
+        days, (F.col("station_id") == F.col("_station")) & F.col("service_date").between(F.col("_start"), F.col("_stop")), "left"
+    )
+    # Each reported day ends one gap, and the last one also begins the gap up to the period's end.
+    in_order = Window.partitionBy("station_id", "_period").orderBy("service_date")
+    since = F.coalesce(F.date_add(F.lag("service_date").over(in_order), 1), F.col("_start"))
+    gaps = reported.select(
+        "station_id",
+        "_stop",
+        "service_date",
+        since.alias("_since"),
+        F.lead("service_date").over(in_order).isNull().alias("_last"),
+    )
+    ended = F.struct(F.col("_since").alias("gap_start"), F.date_sub("service_date", 1).alias("gap_end"))
+    rest = F.struct(
+        F.when(F.col("_last"), F.coalesce(F.date_add("service_date", 1), F.col("_since"))).alias("gap_start"), F.col("_stop").alias("gap_end")
+    )
     return (
-        missing.withColumn("_run", F.date_sub("service_date", number))
-        .groupBy("station_id", "_run")
-        .agg(
-            F.min("service_date").alias("gap_start"),
-            F.max("service_date").alias("gap_end"),
-            F.count(F.lit(1)).cast("bigint").alias("missing_days"),
-        )
-        .drop("_run")
+        gaps.filter(F.col("_last") | (F.col("_since") < F.col("service_date")))
+        .select("station_id", F.inline(F.array(ended, rest)))
+        .filter("gap_start <= gap_end")
+        .withColumn("missing_days", (F.datediff("gap_end", "gap_start") + 1).cast("bigint"))
     )
 
 
