@@ -17,6 +17,10 @@ RIDERSHIP_KEY = ("service_date", "station_id", "direction")
 DAY_TYPE_PRECEDENCE = {"weekday": 1, "weekend": 2, "holiday": 3}
 
 
+#: Between these counts, both left out, an hour fits into two bytes.
+SMALLEST, LARGEST = -(2**15), 2**15 - 1
+
+
 def reported_hours() -> Column:
     """Number of non-NULL hour cells in a row."""
     total = F.lit(0)
@@ -25,65 +29,76 @@ def reported_hours() -> Column:
     return total
 
 
+def pack_hours(rows: DataFrame) -> DataFrame:
+    """Replace the hour columns by their ``_sum``, the number ``_reported``, and ``_small``
+    and ``_large``, which sort like the hours.
+
+    ``_small`` holds every hour in two bytes instead of eight, so that fact rows take less
+    room in sorts and shuffles. Where an hour doesn't fit, ``_small`` ends with it at the
+    nearest limit, and ``_large`` has all hours whole.
+    """
+    # Whole arrays, not hour by hour: that code would be too long to be compiled.
+    hours = F.array(*HOUR_COLUMNS)
+    fits = (F.coalesce(F.array_max(hours), F.lit(0)) < LARGEST) & (F.coalesce(F.array_min(hours), F.lit(0)) > SMALLEST)
+    nearest = F.transform(hours, lambda h: F.when(h >= LARGEST, LARGEST).when(h <= SMALLEST, SMALLEST).otherwise(h))
+    first = F.array_position(F.transform(nearest, lambda h: F.coalesce(h.isin(SMALLEST, LARGEST), F.lit(False))), True)
+    return rows.select(
+        *[c for c in rows.columns if c not in HOUR_COLUMNS],
+        hour_sum(HOUR_COLUMNS).alias("_sum"),
+        reported_hours().alias("_reported"),
+        F.when(fits, hours).otherwise(F.slice(nearest, F.lit(1), first.cast("int"))).try_cast("array<smallint>").alias("_small"),
+        F.when(~fits, hours).alias("_large"),
+    )
+
+
+def unpack_hours(packed: DataFrame, like: DataFrame) -> DataFrame:
+    """The columns of ``like`` from rows that ``pack_hours`` packed."""
+    kinds = {f.name: f.dataType for f in like.schema.fields}
+    hours = {
+        c: F.when(F.col("_large").isNull(), F.get("_small", F.lit(i))).otherwise(F.get("_large", F.lit(i))).cast(kinds[c])
+        for i, c in enumerate(HOUR_COLUMNS)
+    }
+    return packed.select(*[hours[c].alias(c) if c in hours else c for c in like.columns])
+
+
 def version_order() -> list[Column]:
-    """Order of the versions of one ridership key, winner first.
+    """Order of the versions of one ridership key, winner first, over rows with packed hours.
 
     Latest ``loaded_at`` wins, then the greatest ``source_file``, then the
     largest hour sum (NULL as 0). The remaining keys only make the choice
     deterministic between versions that tie on all three: more reported
     hours first, then the larger count hour by hour (NULL lowest), then the
-    larger name, line and stated year. The hour keys are the columns
-    themselves, so the sort adds only two computed keys to the shuffled rows.
+    larger name, line and stated year.
     """
     return [
         F.col("loaded_at").desc(),
         F.col("source_file").desc(),
-        hour_sum(HOUR_COLUMNS).desc(),
-        reported_hours().desc(),
-        *[F.col(c).desc_nulls_last() for c in HOUR_COLUMNS],
+        F.col("_sum").desc(),
+        F.col("_reported").desc(),
+        F.col("_small").desc(),
+        F.col("_large").desc_nulls_last(),
         F.col("station_name").desc(),
         F.col("line").desc(),
         F.col("year").desc_nulls_last(),
     ]
 
 
-def version_rank() -> Column:
-    """The ``version_order`` keys as one struct whose maximum is the winner.
-
-    Every key sorts descending and NULL sorts lowest, so ``max(version_rank())`` picks the same row as the window
-    ordering; streaming and partial aggregations use it directly.
-    """
-    return F.struct(
-        F.col("loaded_at"),
-        F.col("source_file"),
-        hour_sum(HOUR_COLUMNS).alias("_sum"),
-        reported_hours().alias("_reported"),
-        *[F.col(c).alias(f"_{c}") for c in HOUR_COLUMNS],
-        F.col("station_name"),
-        F.col("line"),
-        F.col("year"),
-    )
-
-
 def keyed_ridership(raw: DataFrame) -> DataFrame:
     """Raw rows with the key's direction trimmed, so spacing never splits a key."""
     return raw.withColumn("direction", F.trim("direction"))
 
 
-def current_versions(raw: DataFrame) -> DataFrame:
-    """The winning raw row of every (service_date, station_id, direction).
+def current_versions(raw: DataFrame, *within: str) -> DataFrame:
+    """The winning raw row of every (service_date, station_id, direction), and of every
+    value of the columns ``within`` if there are any.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so exact repeats and superseded versions collapse map-side and a
     key with many copies never lands whole in one task.
     """
-    w = Window.partitionBy(*RIDERSHIP_KEY).orderBy(*version_order())
-    return (
-        keyed_ridership(raw)
-        .withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
-        .drop("_rn")
-    )
+    w = Window.partitionBy(*RIDERSHIP_KEY, *within).orderBy(*version_order())
+    packed = pack_hours(keyed_ridership(raw))
+    return unpack_hours(packed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1), raw)
 
 
 def clean_ridership(raw: DataFrame) -> DataFrame:
@@ -92,7 +107,11 @@ def clean_ridership(raw: DataFrame) -> DataFrame:
     The year falls back to the service date's year; names, lines and
     directions lose surrounding spaces; hour columns keep their NULLs.
     """
-    kept = current_versions(raw)
+    return clean_columns(current_versions(raw))
+
+
+def clean_columns(kept: DataFrame) -> DataFrame:
+    """Current raw rows in the cleaned table's shape."""
     return kept.select(
         F.coalesce(F.col("year"), F.year("service_date")).cast("int").alias("year"),
         "service_date",

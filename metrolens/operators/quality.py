@@ -10,7 +10,14 @@ from metrolens.config import HOUR_COLUMNS, HOURS, RIDERSHIP_COLUMNS
 from metrolens.functions.expressions import hour_sum, utc_date
 from metrolens.functions.joins import broadcast_if_bounded
 from metrolens.functions.reuse import read_twice
-from metrolens.operators.cleaning import RIDERSHIP_KEY, clean_station_coords, keyed_ridership, version_order
+from metrolens.operators.cleaning import (
+    RIDERSHIP_KEY,
+    clean_station_coords,
+    current_versions,
+    keyed_ridership,
+    pack_hours,
+    version_order,
+)
 from metrolens.operators.network import rank_desc
 
 
@@ -58,8 +65,9 @@ def ridership_quality_report(raw: DataFrame) -> DataFrame:
     their multiplicity; the winner of each key is then chosen among distinct
     rows only, so a heavily repeated key costs one row per map task.
     """
-    null_cells = sum(F.col(c).isNull().cast("int") for c in HOUR_COLUMNS)
-    distinct_rows = raw.groupBy(*RIDERSHIP_COLUMNS).agg(F.count(F.lit(1)).alias("_mult"))
+    null_cells = len(HOUR_COLUMNS) - F.col("_reported")
+    rows = pack_hours(raw.select(*RIDERSHIP_COLUMNS))
+    distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_mult"))
     w = Window.partitionBy("service_date", "station_id", F.trim("direction")).orderBy(*version_order())
     ranked = distinct_rows.withColumn("_winner", F.row_number().over(w) == 1)
     return ranked.groupBy("source_file").agg(
@@ -255,19 +263,12 @@ def annual_figures_restatement(raw: DataFrame) -> DataFrame:
     """
     closes = F.make_timestamp(F.year("service_date") + 1, F.lit(2), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     late = F.col("loaded_at") >= closes
-    newest = Window.partitionBy(*RIDERSHIP_KEY, "_late").orderBy(*version_order())
-    kept = (
-        keyed_ridership(raw)
-        .withColumn("_late", late)
-        .withColumn("_n", F.row_number().over(newest))
-        .filter("_n = 1")
-        .select(
-            *RIDERSHIP_KEY,
-            "_late",
-            F.coalesce("year", F.year("service_date")).cast("int").alias("year"),
-            F.trim("station_name").alias("station_name"),
-            hour_sum(HOUR_COLUMNS).alias("_riders"),
-        )
+    kept = current_versions(keyed_ridership(raw).withColumn("_late", late), "_late").select(
+        *RIDERSHIP_KEY,
+        "_late",
+        F.coalesce("year", F.year("service_date")).cast("int").alias("year"),
+        F.trim("station_name").alias("station_name"),
+        hour_sum(HOUR_COLUMNS).alias("_riders"),
     )
     revised = F.max("_late").over(Window.partitionBy(*RIDERSHIP_KEY))
     sides = kept.withColumn("_today", F.col("_late") | ~revised)
