@@ -60,16 +60,19 @@ def expected_riders(history: DataFrame, prefix: str) -> DataFrame:
     return grid.join(levels, SERIES).select(*SERIES, "day_type", F.greatest(F.lit(0.0), F.coalesce(recent, fallback, F.lit(0.0))).alias("predicted_riders"))
 
 
-def station_demand_forecast(clean: DataFrame, calendar: DataFrame, days: int = 90) -> DataFrame:
+def station_demand_forecast(
+    clean: DataFrame, calendar: DataFrame, days: int = 90, dates: DataFrame | None = None
+) -> DataFrame:
     """Daily riders for the next ``days`` days, and a test on as many latest days.
 
     Rows of kind ``test`` pair the riders of the latest days with what the days before
     them predict; rows of kind ``forecast`` cover every series with a row in the last
     year. Only sums per station, direction and day type are learned from, in one
-    aggregation for both.
+    aggregation for both. ``dates`` are any rows with the same latest ``service_date`` as
+    ``clean`` that are cheaper to read, such as those that it was cleaned from.
     """
     rows = clean.select(*SERIES, "service_date", hour_sum(HOUR_COLUMNS).alias("riders"))
-    last = clean.agg(F.max("service_date")).first()[0]
+    last = (clean if dates is None else dates).agg(F.max("service_date")).first()[0]
     if last is None:
         return clean.select(F.lit("test").alias("kind"), "station_id", "service_date", "direction", F.lit(0).cast("bigint").alias("actual_riders"), F.lit(0.0).alias("predicted_riders"))
     before = last - datetime.timedelta(days=days)

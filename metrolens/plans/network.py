@@ -106,7 +106,9 @@ def station_day_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return forecast.station_demand_forecast(inputs.cleaned(spark, folder), inputs.calendar(spark, folder))
+    return forecast.station_demand_forecast(
+        inputs.cleaned(spark, folder), inputs.calendar(spark, folder), dates=tables.ridership(spark, folder)
+    )
 
 
 def station_offday_lift(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,3 +53,10 @@ def test_later_counts_change_no_test_prediction(spark):
 def test_no_rows(spark):
     calendar = spark.createDataFrame([], "service_date date, day_type string")
     assert station_demand_forecast(_rows(spark, []), calendar).collect() == []
+
+
+def test_latest_day_comes_from_the_rows_given_for_it(spark):
+    calendar = spark.createDataFrame([], "service_date date, day_type string")
+    clean = _rows(spark, [(ago, 1, 100) for ago in range(1, 200)])
+    found = station_demand_forecast(clean, calendar, dates=_rows(spark, [(0, 1, 0)]))
+    assert found.filter("kind = 'forecast'").agg(F.min("service_date")).first()[0] == datetime.date(2021, 7, 1)
