@@ -8,4 +8,4 @@ DataFrame built from Spark's own expressions, so Catalyst plans the whole
 pipeline and nothing passes through the driver.
 """
 
-__version__ = "0.1.1"
+__version__ = "0.1.2"

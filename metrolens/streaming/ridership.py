@@ -1,9 +1,8 @@
 """Streaming jobs over arriving ridership rows.
 
-* ``dedup``: keeps the current version of every key. The winner per key is a
-  streaming aggregation (``max`` of the version rank), so Spark's checkpointed
-  state store does the upsert; each batch's changed keys are logged under the
-  batch id and the stored table is the latest change per key.
+* ``dedup``: keeps the current version of every key. Each batch stores its own
+  current versions by service year under the batch id; years that several
+  batches have are compared again when the table is read.
 * ``line_daily_totals``: drops rows arriving more than a given number of days
   behind the newest service date seen in earlier loads, then totals riders
   per line and day over the on-time rows, cleaned among themselves.
@@ -24,8 +23,9 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from metrolens.config import HOUR_COLUMNS, RIDERSHIP_COLUMNS
 from metrolens.functions.expressions import hour_sum
 from metrolens.functions.joins import broadcast_if_bounded
+from metrolens.functions.reuse import read_twice
 from metrolens.operators import bands, cleaning, quality
-from metrolens.streaming.common import BATCH, latest_per_key, read_batches, run_available, write_batch
+from metrolens.streaming.common import BATCH, read_batches, run_available, write_batch
 
 log = logging.getLogger("metrolens.streaming")
 
@@ -38,33 +38,44 @@ def _years(df: DataFrame) -> list[int]:
     return sorted(r["y"] for r in df.distinct().collect() if r["y"] is not None)
 
 
-def winners(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the winning raw row of every key seen so far."""
-    keyed = cleaning.keyed_ridership(stream)
-    best = F.max(F.struct(cleaning.version_rank().alias("rank"), F.struct(*RIDERSHIP_COLUMNS).alias("row")))
-    return keyed.groupBy(*KEY).agg(best.alias("_w")).select("_w.row.*")
+def store_versions(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Store the current version of every key in the batch. All versions of a key share
+    their service date, and so a partition."""
+    kept = cleaning.current_versions(cleaning.keyed_ridership(batch)).withColumn(SERVICE_YEAR, F.year("service_date"))
+    kept.write.mode("overwrite").partitionBy(SERVICE_YEAR).parquet(f"{path}/{BATCH}={batch_id}")
 
 
-def cleaned_view(current: DataFrame) -> DataFrame:
-    """Stored raw winners in the cleaned table's shape."""
-    return cleaning.clean_ridership(current.drop(BATCH))
+def stored_versions(stored: DataFrame) -> DataFrame:
+    """The current raw row of every key over all stored batches."""
+    batches = stored.groupBy(SERVICE_YEAR).agg(F.count_distinct(BATCH).alias("n")).collect()  # a row per year
+    several = [r[SERVICE_YEAR] for r in batches if r["n"] > 1]
+    rows = stored.drop(BATCH, SERVICE_YEAR)
+    if not several:
+        return rows
+    again = F.coalesce(F.col(SERVICE_YEAR).isin(several), F.lit(None in several))
+    once, more = (stored.filter(part).drop(BATCH, SERVICE_YEAR) for part in (~again, again))
+    merged = cleaning.current_versions(more)
+    return merged if len(several) == len(batches) else once.unionByName(merged)
 
 
 def _raw_schema(stream: DataFrame) -> StructType:
     return StructType([f for f in stream.schema.fields if f.name in RIDERSHIP_COLUMNS])
 
 
+def _stored_schema(stream: DataFrame) -> StructType:
+    return _raw_schema(stream).add(SERVICE_YEAR, IntegerType())
+
+
 def dedup(stream: DataFrame, root: str) -> DataFrame:
     """Run the dedup stream into ``root`` and return the current cleaned rows."""
     spark = stream.sparkSession
     changes = f"{root}/changes"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, changes, batch_id)
+        store_versions(batch, changes, batch_id)
 
-    run_available(winners(stream).writeStream.outputMode("update").foreachBatch(upsert), f"{root}/checkpoint")
-    current = latest_per_key(read_batches(spark, changes, _raw_schema(stream)), KEY)
-    return cleaned_view(current)
+    run_available(stream.writeStream.foreachBatch(upsert), f"{root}/checkpoint")
+    return cleaning.clean_columns(stored_versions(read_batches(spark, changes, _stored_schema(stream))))
 
 
 def line_daily_totals(stream: DataFrame, root: str, max_behind_days: int = 31) -> DataFrame:
@@ -107,28 +118,26 @@ def dropped_late_rows(spark: SparkSession, root: str) -> int:
 def station_bands(stream: DataFrame, calendar: DataFrame, root: str) -> DataFrame:
     """Run the incremental station band summary into ``root`` and return it.
 
-    Each batch logs the keys whose winner changed, then recomputes the
-    summary for the (year, station) groups of both the new and the replaced
-    versions from the current rows of those groups only. A group left with
+    Each batch stores its current versions, then recomputes the summary for
+    the (year, station) groups of both these and the earlier versions of
+    their keys from the current rows of those groups only. A group left with
     no rows is logged as an empty marker, so it disappears from the table.
     """
     spark = stream.sparkSession
     changes, summary = f"{root}/changes", f"{root}/summary"
-    raw_schema = _raw_schema(stream)
+    schema = _stored_schema(stream)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The log is partitioned by service year: every version of a key shares
-        # its service date, so a key's history lives in one partition.
-        write_batch(batch.withColumn(SERVICE_YEAR, F.year("service_date")), changes, batch_id, [SERVICE_YEAR])
-        logged = read_batches(spark, changes, raw_schema)
-        batch_years = _years(batch.select(F.year("service_date").alias("y")))
-        previous = latest_per_key(
-            logged.filter((F.col(BATCH) < F.lit(batch_id)) & F.col(SERVICE_YEAR).isin(batch_years))
-            .join(batch.select(*KEY), KEY, "left_semi"),
-            KEY,
-        ).drop(SERVICE_YEAR)
+        store_versions(batch, changes, batch_id)
+        logged = read_batches(spark, changes, schema, before=batch_id + 1)
+        new, earlier = (logged.filter(part) for part in (F.col(BATCH) == batch_id, F.col(BATCH) < batch_id))
         group = [F.coalesce(F.col("year"), F.year("service_date")).cast("int").alias("year"), F.col("station_id")]
-        touched = batch.select(*group).unionByName(previous.select(*group)).distinct()
+        touched = new.select(*group)
+        again = earlier.filter(F.col(SERVICE_YEAR).isin(_years(new.select(F.col(SERVICE_YEAR).alias("y")))))
+        if not again.isEmpty():
+            touched = touched.unionByName(again.join(new.select(*KEY), KEY, "left_semi").select(*group))
+        # One row per year and station: small beside the rows that it picks.
+        touched = read_twice(touched.distinct())
         # Service years whose keys can land in a touched year (normally the same
         # years; a stated year may differ from the date's): only the year
         # columns of the log are read to find them.
@@ -138,18 +147,15 @@ def station_bands(stream: DataFrame, calendar: DataFrame, root: str) -> DataFram
                 F.col(SERVICE_YEAR).alias("y")
             )
         )
-        current = latest_per_key(
-            logged.filter(F.col(SERVICE_YEAR).isin(source_years)).join(
-                touched.select("station_id").distinct(), "station_id", "left_semi"
-            ),
-            KEY,
-        ).drop(BATCH, SERVICE_YEAR)
-        rows = cleaning.clean_ridership(current).join(touched, ["year", "station_id"], "left_semi")
+        picked = logged.filter(F.col(SERVICE_YEAR).isin(source_years)).join(
+            broadcast_if_bounded(touched.select("station_id").distinct()), "station_id", "left_semi"
+        )
+        rows = cleaning.clean_columns(stored_versions(picked)).join(broadcast_if_bounded(touched), ["year", "station_id"], "left_semi")
         sbs = bands.station_band_summary(cleaning.day_type_tagging(rows, calendar))
         marker = touched.join(sbs.select("year", "station_id").distinct(), ["year", "station_id"], "left_anti")
         write_batch(sbs.unionByName(marker, allowMissingColumns=True), summary, batch_id)
 
-    run_available(winners(stream).writeStream.outputMode("update").foreachBatch(on_batch), f"{root}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(on_batch), f"{root}/checkpoint")
     stored = read_batches(spark, summary, StructType().add("year", IntegerType()).add("station_id", LongType()).add("day_type", StringType()))
     newest = stored.groupBy("year", "station_id").agg(F.max(BATCH).alias(BATCH))
     return (
