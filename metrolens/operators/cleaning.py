@@ -88,6 +88,28 @@ def keyed_ridership(raw: DataFrame) -> DataFrame:
     return raw.withColumn("direction", F.trim("direction"))
 
 
+#: Rows in the list of keys that repeat, with 64 marks each: below 100 MB, however large the table is.
+MARK_ROWS = 2**20
+
+
+def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone with their ridership key, and all others.
+
+    Only the others have versions to compare, so that most fact rows need no sort and no
+    shuffle. Hashes of the keys are counted, and those of several rows leave a mark in a
+    list of bounded size. Where two keys share a mark, rows that are alone land among the
+    others, which costs time but changes no result.
+    """
+    key = F.xxhash64("service_date", "station_id", F.trim("direction"))
+    place = F.col("_key").bitwiseAND(F.lit(MARK_ROWS - 1))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("_key", 32).bitwiseAND(F.lit(63)).cast("int"))
+    repeated = rows.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+    marks = F.broadcast(repeated.groupBy(place.alias("_place")).agg(F.bit_or(mark).alias("_marks")))
+    found = rows.withColumn("_key", key).withColumn("_place", place).join(marks, "_place", "left")
+    several = F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False))
+    return found.filter(~several).select(*rows.columns), found.filter(several).select(*rows.columns)
+
+
 def current_versions(raw: DataFrame, *within: str) -> DataFrame:
     """The winning raw row of every (service_date, station_id, direction), and of every
     value of the columns ``within`` if there are any.
@@ -97,8 +119,9 @@ def current_versions(raw: DataFrame, *within: str) -> DataFrame:
     key with many copies never lands whole in one task.
     """
     w = Window.partitionBy(*RIDERSHIP_KEY, *within).orderBy(*version_order())
-    packed = pack_hours(keyed_ridership(raw))
-    return unpack_hours(packed.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1), raw)
+    alone, several = split_by_repeats(keyed_ridership(raw))
+    ranked = pack_hours(several).withColumn("_rn", F.row_number().over(w))
+    return alone.unionByName(unpack_hours(ranked.filter(F.col("_rn") == 1), raw))
 
 
 def clean_ridership(raw: DataFrame) -> DataFrame:

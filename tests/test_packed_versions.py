@@ -1,9 +1,10 @@
 """Versions of a ridership key are compared in little room, and counts of any size stay exact."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from metrolens.config import HOUR_COLUMNS
-from metrolens.operators import cleaning
+from metrolens.operators import cleaning, quality
 
 
 def _versions(spark, hours):
@@ -31,3 +32,32 @@ def test_hours_are_packed_before_the_shuffle(spark):
     plan = cleaning.clean_ridership(rows)._jdf.queryExecution().executedPlan().toString()
     limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
     assert limits and all("_small" in line and "h05" not in line for line in limits)
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """The tables of rows whose versions are compared during a test."""
+    seen = []
+
+    def recorded(rows, pack=cleaning.pack_hours):
+        seen.append(rows)
+        return pack(rows)
+
+    for module in (cleaning, quality):
+        monkeypatch.setattr(module, "pack_hours", recorded)
+    return seen
+
+
+def _days(spark, days):
+    """Rows of one station on as many days, the first three loaded twice; made up for the test."""
+    row = _versions(spark, [(1, 2, 3)]).drop("service_date")
+    each = spark.range(days).select(F.date_add(F.lit("2020-01-01").cast("date"), F.col("id").cast("int")).alias("service_date"))
+    once = each.crossJoin(row)
+    later = once.filter("service_date < '2020-01-04'").withColumns({"source_file": F.lit("b"), "h05": F.lit(7).cast("long")})
+    return once.unionByName(later)
+
+
+def test_only_repeated_keys_are_compared(spark, compared):
+    clean = cleaning.clean_ridership(_days(spark, 500))
+    assert [rows.count() for rows in compared] == [6]
+    assert clean.count() == 500 and clean.filter("h05 = 7 and source_file = 'b'").count() == 3
