@@ -16,6 +16,8 @@ from metrolens.operators.cleaning import (
     current_versions,
     keyed_ridership,
     pack_hours,
+    reported_hours,
+    split_by_repeats,
     version_order,
 )
 from metrolens.operators.network import rank_desc
@@ -61,16 +63,20 @@ def ridership_correction_log(raw: DataFrame) -> DataFrame:
 def ridership_quality_report(raw: DataFrame) -> DataFrame:
     """Per source file: rows, repeats, superseded rows and missing values.
 
-    Exact copies are collapsed first with a partial aggregation that keeps
-    their multiplicity; the winner of each key is then chosen among distinct
-    rows only, so a heavily repeated key costs one row per map task.
+    Only rows that share their key can be repeated or superseded. Among them, exact copies
+    are collapsed first with a partial aggregation that keeps their multiplicity; the winner
+    of each key is then chosen among distinct rows only, so a heavily repeated key costs one
+    row per map task.
     """
-    null_cells = len(HOUR_COLUMNS) - F.col("_reported")
-    rows = pack_hours(raw.select(*RIDERSHIP_COLUMNS))
+    alone, several = split_by_repeats(raw.select(*RIDERSHIP_COLUMNS))
+    rows = pack_hours(several)
     distinct_rows = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_mult"))
     w = Window.partitionBy("service_date", "station_id", F.trim("direction")).orderBy(*version_order())
     ranked = distinct_rows.withColumn("_winner", F.row_number().over(w) == 1)
-    return ranked.groupBy("source_file").agg(
+    single = alone.select("*", reported_hours().alias("_reported"), F.lit(1).cast("long").alias("_mult"), F.lit(True).alias("_winner"))
+    used = ["source_file", "service_date", "loaded_at", "year", "_reported", "_mult", "_winner"]
+    null_cells = len(HOUR_COLUMNS) - F.col("_reported")
+    return single.select(*used).unionByName(ranked.select(*used)).groupBy("source_file").agg(
         F.sum("_mult").cast("bigint").alias("row_count"),
         (F.sum("_mult") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
         F.sum(F.when(~F.col("_winner"), F.col("_mult")).otherwise(F.lit(0))).cast("bigint").alias("superseded_rows"),

@@ -61,3 +61,10 @@ def test_only_repeated_keys_are_compared(spark, compared):
     clean = cleaning.clean_ridership(_days(spark, 500))
     assert [rows.count() for rows in compared] == [6]
     assert clean.count() == 500 and clean.filter("h05 = 7 and source_file = 'b'").count() == 3
+
+
+def test_quality_report_compares_only_repeated_keys(spark, compared):
+    report = quality.ridership_quality_report(_days(spark, 500).unionByName(_days(spark, 1)))
+    assert [rows.count() for rows in compared] == [8]
+    counts = report.select("source_file", "row_count", "repeated_rows", "superseded_rows").collect()
+    assert sorted(map(tuple, counts)) == [("a", 501, 1, 4), ("b", 4, 1, 0)]
