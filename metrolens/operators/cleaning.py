@@ -110,27 +110,35 @@ def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return found.filter(~several).select(*rows.columns), found.filter(several).select(*rows.columns)
 
 
-def current_versions(raw: DataFrame, *within: str) -> DataFrame:
+def current_versions(raw: DataFrame, *within: str, to_store: bool = False) -> DataFrame:
     """The winning raw row of every (service_date, station_id, direction), and of every
     value of the columns ``within`` if there are any.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so exact repeats and superseded versions collapse map-side and a
     key with many copies never lands whole in one task.
+
+    ``to_store`` is for tables written by year: it gathers the winners among several
+    versions by year. Each task would otherwise write a tiny file for every year, and
+    readers that deal out files by size would get very uneven shares of the rows.
     """
     w = Window.partitionBy(*RIDERSHIP_KEY, *within).orderBy(*version_order())
     alone, several = split_by_repeats(keyed_ridership(raw))
     ranked = pack_hours(several).withColumn("_rn", F.row_number().over(w))
-    return alone.unionByName(unpack_hours(ranked.filter(F.col("_rn") == 1), raw))
+    kept = ranked.filter(F.col("_rn") == 1)
+    if to_store:
+        kept = kept.withColumn("_year", F.year("service_date")).hint("rebalance", "_year")
+    return alone.unionByName(unpack_hours(kept, raw))
 
 
-def clean_ridership(raw: DataFrame) -> DataFrame:
+def clean_ridership(raw: DataFrame, to_store: bool = False) -> DataFrame:
     """One current row per (service_date, station_id, direction).
 
     The year falls back to the service date's year; names, lines and
     directions lose surrounding spaces; hour columns keep their NULLs.
+    ``to_store`` is as in ``current_versions``.
     """
-    return clean_columns(current_versions(raw))
+    return clean_columns(current_versions(raw, to_store=to_store))
 
 
 def clean_columns(kept: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def clean_ridership(spark: SparkSession, folder: str) -> DataFrame:
     """
     return _stored_by_year(
         spark,
-        inputs.cleaned(spark, folder),
+        cleaning.clean_ridership(tables.ridership(spark, folder), to_store=True),
         work_path(spark, folder, "clean_ridership"),
         ("year", "service_date"),
         rebalance=False,

@@ -41,8 +41,8 @@ def _years(df: DataFrame) -> list[int]:
 def store_versions(batch: DataFrame, path: str, batch_id: int) -> None:
     """Store the current version of every key in the batch. All versions of a key share
     their service date, and so a partition."""
-    kept = cleaning.current_versions(cleaning.keyed_ridership(batch)).withColumn(SERVICE_YEAR, F.year("service_date"))
-    kept.write.mode("overwrite").partitionBy(SERVICE_YEAR).parquet(f"{path}/{BATCH}={batch_id}")
+    kept = cleaning.current_versions(cleaning.keyed_ridership(batch), to_store=True)
+    kept.withColumn(SERVICE_YEAR, F.year("service_date")).write.mode("overwrite").partitionBy(SERVICE_YEAR).parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def stored_versions(stored: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metrolens.config import HOUR_COLUMNS
 from metrolens.operators import cleaning, quality
+from metrolens.streaming import ridership
 
 
 def _versions(spark, hours):
@@ -68,3 +69,16 @@ def test_quality_report_compares_only_repeated_keys(spark, compared):
     assert [rows.count() for rows in compared] == [8]
     counts = report.select("source_file", "row_count", "repeated_rows", "superseded_rows").collect()
     assert sorted(map(tuple, counts)) == [("a", 501, 1, 4), ("b", 4, 1, 0)]
+
+
+def test_stored_versions_make_one_file_a_year(spark, tmp_path):
+    twice = _days(spark, 3).withColumn("service_date", F.explode(F.sequence(F.lit("2020-12-01").cast("date"), F.lit("2021-01-31").cast("date"))))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")  # as if the rows were too many for one task
+    try:
+        ridership.store_versions(twice, str(tmp_path), 0)
+    finally:
+        spark.conf.set(setting, before)
+    files = [f for year in (2020, 2021) for f in tmp_path.glob(f"batch_id=0/service_year={year}/*.parquet")]
+    assert len(files) == 2 and spark.read.parquet(str(tmp_path)).count() == 62
