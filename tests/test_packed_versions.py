@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from metrolens.config import HOUR_COLUMNS
 from metrolens.operators import cleaning, quality
+from metrolens.plans import network
 from metrolens.streaming import ridership
 
 
@@ -82,3 +83,10 @@ def test_stored_versions_make_one_file_a_year(spark, tmp_path):
         spark.conf.set(setting, before)
     files = [f for year in (2020, 2021) for f in tmp_path.glob(f"batch_id=0/service_year={year}/*.parquet")]
     assert len(files) == 2 and spark.read.parquet(str(tmp_path)).count() == 62
+
+
+def test_day_profile_compares_only_repeated_keys(spark, compared, tmp_path):
+    _days(spark, 500).write.parquet(f"{tmp_path}/ridership_hourly.parquet")
+    profile = network.station_day_profile(spark, str(tmp_path))
+    assert [rows.count() for rows in compared] == [6]
+    assert profile.select("service_date").distinct().count() == 500
