@@ -88,47 +88,88 @@ def keyed_ridership(raw: DataFrame) -> DataFrame:
     return raw.withColumn("direction", F.trim("direction"))
 
 
-#: Rows in the list of keys that repeat, with 64 marks each: below 100 MB, however large the table is.
+#: Rows in a list of marked keys, with 64 marks each: below 100 MB, however large the table is.
 MARK_ROWS = 2**20
 
+#: The lowest of each four bits of a long.
+LOWEST = 0x1111111111111111
+
+
+def days_of_keys() -> dict[str, Column]:
+    """What stands for a ridership key in short: a hash ``_span`` of its station, direction and
+    span of 64 days, the quarter of the span, and a bit for the date, four bits from the next."""
+    day = F.coalesce(F.unix_date("service_date"), F.lit(0))
+    slot = day.bitwiseAND(F.lit(15)) * 4
+    return {
+        "_span": F.xxhash64("station_id", F.trim("direction"), F.shiftright(day, 6)),
+        "_quarter": F.shiftright(day, 4).bitwiseAND(F.lit(3)),
+        "_day": F.call_function("shiftleft", F.lit(1).cast("long"), slot),
+    }
+
+
+def split_by_marks(rows: DataFrame, marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ridership key is surely not in ``marked``, and all others.
+
+    ``marked`` has the columns of ``days_of_keys``, where ``_day`` may hold several days. They
+    go into a list of bounded size. Keys that share a mark there land among the others.
+    """
+    place = F.col("_span").bitwiseAND(F.lit(MARK_ROWS - 1)).alias("_place")
+    mark = F.call_function("shiftleft", F.col("_day"), F.col("_quarter"))
+    marks = F.broadcast(marked.groupBy(place).agg(F.bit_or(mark).alias("_marks")))
+    found = rows.withColumns(days_of_keys()).select("*", place).join(marks, "_place", "left")
+    shared = F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False))
+    return found.filter(~shared).select(*rows.columns), found.filter(shared).select(*rows.columns)
+
+
+def repeated_days(rows: DataFrame) -> DataFrame:
+    """16 days of a station and direction in one row, in the columns of ``days_of_keys``, with
+    ``_day`` holding those that several rows have. Where there are none, it is 0.
+
+    The rows of each day are counted in four bits. Where a count outgrows them, the sum of
+    all counts isn't the number of rows, and all 16 days are taken for repeated.
+    """
+    days = rows.select(*[c.alias(name) for name, c in days_of_keys().items()])
+    counts = days.groupBy("_span", "_quarter").agg(F.try_sum("_day").alias("_counts"), F.count(F.lit(1)).alias("_n"))
+    ones, twos, fours, eights = (F.shiftright("_counts", i).bitwiseAND(F.lit(LOWEST)) for i in range(4))
+    total = F.bit_count(ones) + 2 * F.bit_count(twos) + 4 * F.bit_count(fours) + 8 * F.bit_count(eights)
+    repeated = F.when(total == F.col("_n"), twos.bitwiseOR(fours).bitwiseOR(eights)).otherwise(F.lit(LOWEST))
+    return counts.select("_span", "_quarter", repeated.alias("_day"))
+
 
 def split_by_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that are alone with their ridership key, and all others.
 
     Only the others have versions to compare, so that most fact rows need no sort and no
-    shuffle. Hashes of the keys are counted, and those of several rows leave a mark in a
-    list of bounded size. Where two keys share a mark, rows that are alone land among the
-    others, which costs time but changes no result.
+    shuffle. Some rows that are alone may land among them, which costs time but changes no
+    result.
     """
-    key = F.xxhash64("service_date", "station_id", F.trim("direction"))
-    place = F.col("_key").bitwiseAND(F.lit(MARK_ROWS - 1))
-    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("_key", 32).bitwiseAND(F.lit(63)).cast("int"))
-    repeated = rows.groupBy(key.alias("_key")).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    marks = F.broadcast(repeated.groupBy(place.alias("_place")).agg(F.bit_or(mark).alias("_marks")))
-    found = rows.withColumn("_key", key).withColumn("_place", place).join(marks, "_place", "left")
-    several = F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False))
-    return found.filter(~several).select(*rows.columns), found.filter(several).select(*rows.columns)
+    return split_by_marks(rows, repeated_days(rows).filter("_day != 0"))
 
 
-def current_versions(raw: DataFrame, *within: str, to_store: bool = False) -> DataFrame:
-    """The winning raw row of every (service_date, station_id, direction), and of every
-    value of the columns ``within`` if there are any.
+def winning_versions(several: DataFrame, *within: str, to_store: bool = False) -> DataFrame:
+    """``current_versions`` of rows that mostly share their keys: all of them are compared.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the
     shuffle, so exact repeats and superseded versions collapse map-side and a
     key with many copies never lands whole in one task.
+    """
+    w = Window.partitionBy(*RIDERSHIP_KEY, *within).orderBy(*version_order())
+    kept = pack_hours(several).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
+    if to_store:
+        kept = kept.withColumn("_year", F.year("service_date")).hint("rebalance", "_year")
+    return unpack_hours(kept, several)
+
+
+def current_versions(raw: DataFrame, *within: str, to_store: bool = False) -> DataFrame:
+    """The winning raw row of every (service_date, station_id, direction), and of every
+    value of the columns ``within`` if there are any.
 
     ``to_store`` is for tables written by year: it gathers the winners among several
     versions by year. Each task would otherwise write a tiny file for every year, and
     readers that deal out files by size would get very uneven shares of the rows.
     """
-    w = Window.partitionBy(*RIDERSHIP_KEY, *within).orderBy(*version_order())
     alone, several = split_by_repeats(keyed_ridership(raw))
-    ranked = pack_hours(several).withColumn("_rn", F.row_number().over(w))
-    kept = ranked.filter(F.col("_rn") == 1)
-    if to_store:
-        kept = kept.withColumn("_year", F.year("service_date")).hint("rebalance", "_year")
-    return alone.unionByName(unpack_hours(kept, raw))
+    return alone.unionByName(winning_versions(several, *within, to_store=to_store))
 
 
 def clean_ridership(raw: DataFrame, to_store: bool = False) -> DataFrame:

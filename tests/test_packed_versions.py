@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metrolens.config import HOUR_COLUMNS
 from metrolens.operators import cleaning, quality
-from metrolens.plans import network
+from metrolens.plans import dashboard, network
 from metrolens.streaming import ridership
 
 
@@ -90,3 +90,42 @@ def test_day_profile_compares_only_repeated_keys(spark, compared, tmp_path):
     profile = network.station_day_profile(spark, str(tmp_path))
     assert [rows.count() for rows in compared] == [6]
     assert profile.select("service_date").distinct().count() == 500
+
+
+def test_every_repeated_key_is_found(spark):
+    copies = {day: day % 19 + 1 for day in range(-40, 150)}
+    dates = spark.createDataFrame([(d,) for d, n in copies.items() for _ in range(n)], "day int")
+    rows = dates.select(F.date_from_unix_date("day").alias("service_date"), F.lit(1).alias("station_id"), F.lit("a").alias("direction"))
+    undated = rows.limit(2).withColumn("service_date", F.lit(None).cast("date"))
+    alone, several = cleaning.split_by_repeats(rows.unionByName(undated))
+    assert alone.count() + several.count() == rows.count() + 2
+    found = {r[0] for r in several.select(F.unix_date("service_date")).collect()}
+    assert found >= {None} | {day for day, n in copies.items() if n > 1}
+
+
+@pytest.fixture
+def counted(monkeypatch):
+    """The tables in which repeated days are counted during a test."""
+    seen = []
+
+    def recorded(rows, count=cleaning.repeated_days):
+        seen.append(count(rows))
+        return seen[-1]
+
+    monkeypatch.setattr(cleaning, "repeated_days", recorded)
+    return seen
+
+
+@pytest.mark.parametrize(
+    "plan",
+    [
+        dashboard.band_totals,
+    ],
+)
+def test_repeats_are_counted_in_few_rows(spark, counted, tmp_path, plan):
+    rows = _days(spark, 500)
+    rows.write.parquet(f"{tmp_path}/ridership_hourly.parquet")
+    calendar = rows.select("service_date", F.lit("weekday").alias("day_type")).distinct()
+    calendar.write.parquet(f"{tmp_path}/day_calendar.parquet")
+    assert plan(spark, str(tmp_path)).count() > 0
+    assert [days.count() <= 500 / 16 + 1 for days in counted] == [True]
