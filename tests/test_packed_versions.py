@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrolens.config import HOUR_COLUMNS
-from metrolens.operators import cleaning, quality
+from metrolens.operators import cleaning, ingest, quality
 from metrolens.plans import dashboard, network
 from metrolens.streaming import ridership
 
@@ -129,3 +129,18 @@ def test_repeats_are_counted_in_few_rows(spark, counted, tmp_path, plan):
     calendar.write.parquet(f"{tmp_path}/day_calendar.parquet")
     assert plan(spark, str(tmp_path)).count() > 0
     assert [days.count() <= 500 / 16 + 1 for days in counted] == [True]
+
+
+def test_merge_shuffles_only_rows_that_exports_may_replace(spark, monkeypatch):
+    parts = []
+
+    def recorded(rows, marked, split=ingest.split_by_marks):
+        parts.append(split(rows, marked))
+        return parts[-1]
+
+    monkeypatch.setattr(ingest, "split_by_marks", recorded)
+    clean = cleaning.clean_ridership(_days(spark, 500))
+    exports = clean.filter("service_date < '2020-01-11'").drop("loaded_at").withColumns({"source_file": F.lit("new"), "line_no": F.lit(1)})
+    merged = ingest.merge_exports(clean, exports)
+    assert [[part.count() for part in both] for both in parts] == [[490, 10]]
+    assert merged.count() == 500 and merged.filter("source_file = 'new'").count() == 10
