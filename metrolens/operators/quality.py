@@ -13,12 +13,12 @@ from metrolens.functions.reuse import read_twice
 from metrolens.operators.cleaning import (
     RIDERSHIP_KEY,
     clean_station_coords,
-    current_versions,
     keyed_ridership,
     pack_hours,
     reported_hours,
     split_by_repeats,
     version_order,
+    winning_versions,
 )
 from metrolens.operators.network import rank_desc
 
@@ -263,21 +263,22 @@ def reexport_requests(raw: DataFrame, periods: DataFrame) -> DataFrame:
 def annual_figures_restatement(raw: DataFrame) -> DataFrame:
     """Yearly riders per station name as known when the year was closed, against today's.
 
-    A year closes on 1 February (UTC) of the next. The rows loaded before and after are
-    deduplicated apart in one shuffle, which leaves at most two rows per ridership key:
-    the later one, if there is one, is today's.
+    A year closes on 1 February (UTC) of the next. Rows that are alone with their ridership
+    key are today's. Of the others, those loaded before and after are deduplicated apart in
+    one shuffle, which leaves at most two rows per key: the later one, if there is one, is today's.
     """
     closes = F.make_timestamp(F.year("service_date") + 1, F.lit(2), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     late = F.col("loaded_at") >= closes
-    kept = current_versions(keyed_ridership(raw).withColumn("_late", late), "_late").select(
-        *RIDERSHIP_KEY,
+    alone, several = split_by_repeats(keyed_ridership(raw).withColumn("_late", late))
+    revised = F.max("_late").over(Window.partitionBy(*RIDERSHIP_KEY))
+    kept = winning_versions(several, "_late").withColumn("_today", F.col("_late") | ~revised)
+    sides = alone.withColumn("_today", F.col("_late").isNotNull()).unionByName(kept).select(
         "_late",
+        "_today",
         F.coalesce("year", F.year("service_date")).cast("int").alias("year"),
         F.trim("station_name").alias("station_name"),
         hour_sum(HOUR_COLUMNS).alias("_riders"),
     )
-    revised = F.max("_late").over(Window.partitionBy(*RIDERSHIP_KEY))
-    sides = kept.withColumn("_today", F.col("_late") | ~revised)
     totals = read_twice(
         sides.groupBy("year", "station_name").agg(
             F.sum(F.when(~F.col("_late"), F.col("_riders"))).alias("closing_riders"),

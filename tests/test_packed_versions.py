@@ -144,3 +144,13 @@ def test_merge_shuffles_only_rows_that_exports_may_replace(spark, monkeypatch):
     merged = ingest.merge_exports(clean, exports)
     assert [[part.count() for part in both] for both in parts] == [[490, 10]]
     assert merged.count() == 500 and merged.filter("source_file = 'new'").count() == 10
+
+
+def test_restatement_compares_only_repeated_keys(spark, monkeypatch):
+    stored, keep = [], quality.read_twice
+    monkeypatch.setattr(quality, "read_twice", lambda df: stored.append(df) or keep(df))
+    rows = quality.annual_figures_restatement(_days(spark, 500))
+    assert rows.select(F.sum("current_riders")).first()[0] == 500 * 6 + 3 * 6
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    # The window over the versions of a key lies below the union with the other rows.
+    assert plan.index("Union") < plan.index("Window")
