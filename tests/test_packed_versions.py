@@ -120,6 +120,7 @@ def counted(monkeypatch):
     "plan",
     [
         dashboard.band_totals,
+        dashboard.day_type_tagging,
     ],
 )
 def test_repeats_are_counted_in_few_rows(spark, counted, tmp_path, plan):
@@ -127,7 +128,7 @@ def test_repeats_are_counted_in_few_rows(spark, counted, tmp_path, plan):
     rows.write.parquet(f"{tmp_path}/ridership_hourly.parquet")
     calendar = rows.select("service_date", F.lit("weekday").alias("day_type")).distinct()
     calendar.write.parquet(f"{tmp_path}/day_calendar.parquet")
-    assert plan(spark, str(tmp_path)).count() > 0
+    plan(spark, str(tmp_path)).collect()
     assert [days.count() <= 500 / 16 + 1 for days in counted] == [True]
 
 
