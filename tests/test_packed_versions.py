@@ -120,6 +120,7 @@ def counted(monkeypatch):
     "plan",
     [
         dashboard.band_totals,
+        network.station_day_profile,
         network.interchange_stations,
         dashboard.day_type_tagging,
     ],
