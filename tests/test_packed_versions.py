@@ -121,6 +121,7 @@ def counted(monkeypatch):
     [
         dashboard.band_totals,
         network.station_day_profile,
+        network.line_category_mix,
         network.interchange_stations,
         dashboard.day_type_tagging,
     ],
