@@ -122,6 +122,7 @@ def counted(monkeypatch):
         dashboard.band_totals,
         network.station_day_profile,
         network.line_category_mix,
+        dashboard.name_band_summary,
         network.interchange_stations,
         dashboard.day_type_tagging,
     ],
