@@ -123,6 +123,7 @@ def counted(monkeypatch):
         network.station_day_profile,
         network.line_category_mix,
         dashboard.name_band_summary,
+        dashboard.station_band_summary,
         network.interchange_stations,
         dashboard.day_type_tagging,
     ],
