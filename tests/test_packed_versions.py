@@ -124,6 +124,7 @@ def counted(monkeypatch):
         network.line_category_mix,
         dashboard.name_band_summary,
         dashboard.station_band_summary,
+        network.station_activity_span,
         network.interchange_stations,
         dashboard.day_type_tagging,
     ],
