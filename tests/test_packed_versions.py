@@ -125,6 +125,7 @@ def counted(monkeypatch):
         dashboard.name_band_summary,
         dashboard.station_band_summary,
         network.station_activity_span,
+        dashboard.kpi_board_merged_offdays,
         network.interchange_stations,
         dashboard.day_type_tagging,
     ],
