@@ -126,6 +126,7 @@ def counted(monkeypatch):
         dashboard.station_band_summary,
         network.station_activity_span,
         dashboard.kpi_board_merged_offdays,
+        dashboard.kpi_board,
         network.interchange_stations,
         dashboard.day_type_tagging,
     ],
