@@ -11,9 +11,7 @@ from metrolens.session import work_path
 from metrolens.sources import tables
 
 
-def _stored_by_year(
-    spark: SparkSession, df: DataFrame, path: str, sort_by: tuple[str, ...] = (), rebalance: bool = True
-) -> DataFrame:
+def _stored_by_year(spark: SparkSession, df: DataFrame, path: str, rebalance: bool = True) -> DataFrame:
     """Write ``df`` partitioned by year (replacing earlier runs) and read it back.
 
     For the summaries the rebalance hint lets adaptive execution size the
@@ -22,8 +20,6 @@ def _stored_by_year(
     would cost more than the extra files.
     """
     out = df.hint("rebalance", "year") if rebalance else df
-    if sort_by:
-        out = out.sortWithinPartitions(*sort_by)
     # Static: years that the rows no longer have must go.
     out.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year").parquet(path)
     return spark.read.parquet(path).select(*df.columns)
@@ -38,9 +34,8 @@ def clean_ridership(spark: SparkSession, folder: str) -> DataFrame:
     """
     return _stored_by_year(
         spark,
-        cleaning.clean_ridership(tables.ridership(spark, folder), to_store=True),
+        cleaning.sorted_to_store(cleaning.clean_ridership(tables.ridership(spark, folder), to_store=True)),
         work_path(spark, folder, "clean_ridership"),
-        ("year", "service_date"),
         rebalance=False,
     )
 

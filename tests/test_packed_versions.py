@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from metrolens.config import HOUR_COLUMNS
 from metrolens.operators import cleaning, ingest, quality
-from metrolens.plans import dashboard, network
+from metrolens.plans import dashboard, loading, network
+from metrolens.sources import versioned
 from metrolens.streaming import ridership
 
 
@@ -155,6 +156,19 @@ def test_merge_shuffles_only_rows_that_exports_may_replace(spark, monkeypatch):
     assert merged.count() == 500 and merged.filter("source_file = 'new'").count() == 10
 
 
+def test_stored_rows_are_sorted_with_packed_hours(spark, monkeypatch, tmp_path):
+    written = []
+    monkeypatch.setattr(versioned, "commit_version", lambda df, *a, commit=versioned.commit_version, **k: written.append(df) or commit(df, *a, **k))
+    rows = cleaning.clean_ridership(_days(spark, 500)).withColumn("h06", F.when(F.col("h05") == 7, 9_000_000_000)).orderBy(F.rand(1))
+    stored = loading.replace_ridership(spark, str(tmp_path), rows)
+    assert stored.exceptAll(rows).count() == rows.exceptAll(stored).count() == 0
+    _, sort = written[0]._jdf.queryExecution().optimizedPlan().toString().split("Sort [year")
+    sorted_columns = sort.splitlines()[1]
+    assert "_small" in sorted_columns and "_sum" not in sorted_columns
+    dates = [r[0] for r in stored.filter("year = 2020").select("service_date").collect()]
+    assert dates == sorted(dates)
+
+
 def test_restatement_compares_only_repeated_keys(spark, monkeypatch):
     stored, keep = [], quality.read_twice
     monkeypatch.setattr(quality, "read_twice", lambda df: stored.append(df) or keep(df))
