@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from metrolens.config import HOUR_COLUMNS
 from metrolens.operators import cleaning, ingest, quality
-from metrolens.plans import dashboard, loading, network
+from metrolens.plans import dashboard, jobs, loading, network
 from metrolens.sources import versioned
 from metrolens.streaming import ridership
 
@@ -130,6 +130,7 @@ def counted(monkeypatch):
         dashboard.kpi_board,
         network.interchange_stations,
         dashboard.day_type_tagging,
+        jobs.summary_refresh_incremental,
     ],
 )
 def test_repeats_are_counted_in_few_rows(spark, counted, tmp_path, plan):
@@ -137,6 +138,8 @@ def test_repeats_are_counted_in_few_rows(spark, counted, tmp_path, plan):
     rows.write.parquet(f"{tmp_path}/ridership_hourly.parquet")
     calendar = rows.select("service_date", F.lit("weekday").alias("day_type")).distinct()
     calendar.write.parquet(f"{tmp_path}/day_calendar.parquet")
+    coords = rows.select("station_id", "station_name", "line", F.lit(37.5).alias("lat"), F.lit(127.0).alias("lon")).distinct()
+    coords.write.parquet(f"{tmp_path}/station_coords.parquet")
     plan(spark, str(tmp_path)).collect()
     assert [days.count() <= 500 / 16 + 1 for days in counted] == [True]
 
